@@ -42,10 +42,15 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_messages")
 
 
-def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether a source table can be read (checked through the Hadoop file
-    system, so it works for any cluster storage)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, checked through the Hadoop file system so it
+    works for any cluster storage."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-    return bool(path.getFileSystem(conf).exists(path))
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a table of a data folder exists."""
+    return path_exists(spark, table_path(folder, name))
