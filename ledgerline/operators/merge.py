@@ -38,3 +38,36 @@ def match_split(source: DataFrame, current: DataFrame, key: str,
                              [F.col(f"_t_{c}") for c in tracked])
     return joined.select(key, matched.alias("matched"),
                          F.when(matched, diff).alias("changed"))
+
+
+def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: Sequence[str],
+               carried: Sequence[str], run_ts, sk_name: str, entity: str) -> DataFrame:
+    """Next state of a type-2 dimension after one load.
+
+    ``source`` holds one row per key.  Keys without a current row are
+    inserted; current rows whose tracked columns differ (NULL-safe) are
+    closed at ``run_ts`` and the new version inserted in the same load;
+    unchanged and absent keys stay as they are.  Replaying a load that is
+    already applied changes nothing.
+    """
+    from ledgerline.functions.keys import version_key
+    from ledgerline.functions.times import open_end
+
+    current = target.filter("is_current")
+    history = target.filter(~F.col("is_current"))
+    marks = match_split(source.select(key, *tracked), current, key, tracked)
+    changed_keys = marks.filter("changed").select(key)
+    new_keys = marks.filter(~F.col("matched")).select(key)
+    closed = (current.join(changed_keys, key, "left_semi")
+              .withColumn("effective_end_ts", run_ts)
+              .withColumn("is_current", F.lit(False)))
+    kept = current.join(changed_keys, key, "left_anti")
+    inserted = (source.join(changed_keys.unionByName(new_keys), key, "left_semi")
+                .select(key, *carried)
+                .withColumn("effective_start_ts", run_ts)
+                .withColumn("effective_end_ts", open_end())
+                .withColumn("is_current", F.lit(True))
+                .withColumn(sk_name, version_key(entity, key, "effective_start_ts")))
+    cols = target.columns
+    return (history.select(*cols).unionByName(kept.select(*cols))
+            .unionByName(closed.select(*cols)).unionByName(inserted.select(*cols)))
