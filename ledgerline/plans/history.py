@@ -21,7 +21,6 @@ from ledgerline.sources import tables
 from ledgerline.streaming.events import first_copies, valid_events
 from ledgerline.functions.events import is_late
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
 
 
 def load_days(*frames: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ source value.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -15,8 +16,26 @@ MONEY = T.DecimalType(38, 9)
 SOURCE_MONEY = T.DecimalType(15, 2)
 
 
+_SIMPLE = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+           "date": T.DateType(), "timestamp": T.TimestampType(), "boolean": T.BooleanType(),
+           "binary": T.BinaryType(), "double": T.DoubleType()}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE[name]
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat, all-nullable schema from ``"name type, name type"`` (the
+    types used by the pipeline's tables); needs no running Spark."""
+    fields = []
+    for part in re.split(r",(?![^()]*\))", spec):
+        name, kind = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _type(kind.strip())))
+    return T.StructType(fields)
 
 
 CUSTOMER_CHANGES = _schema(
