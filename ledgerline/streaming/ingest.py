@@ -20,9 +20,10 @@ per event.
 Outputs:
 
 * stream bronze: written per micro-batch through ``foreachBatch`` into
-  ``<bronze>/batch_id=<n>/event_date=<day>/``, clustered by account and
-  channel.  A replayed batch overwrites its own folder, so a restart
-  neither loses nor repeats rows.
+  ``<bronze>/event_date=<day>/batch_id=<n>/``, clustered by account and
+  channel.  A replayed batch overwrites its own folders (dynamic partition
+  overwrite), so a restart neither loses nor repeats rows, and a batch only
+  lists the day folders its events fall in.
 * running day counts: events and amount per (event day, channel), one
   version per micro-batch under ``<counts>/batch_id=<n>/``, each derived
   from the previous version, so replays are idempotent too.
@@ -39,7 +40,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from ledgerline.functions.events import EVENT_FIELDS, is_late, window_start
 from ledgerline.functions.times import utc_date
 from ledgerline.schemas import LAYOUTS, STREAM_BRONZE, TXN_MESSAGES
-from ledgerline.sources.landing import write_table
 from ledgerline.sources.tables import path_exists
 from ledgerline.streaming.events import BRONZE_FIELDS, first_copies, parsed_messages
 
@@ -73,46 +73,61 @@ def _latest_counts(spark: SparkSession, path: str, before: int) -> DataFrame | N
     return versions.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def _earlier_keys(spark: SparkSession, bronze: str, batch_id: int,
+def _earlier_keys(spark: SparkSession, bronze: str, batch_id: int, days: list,
                   first_publish) -> DataFrame | None:
     """(event_id, window_start) of rows earlier batches wrote for windows
-    still open at ``first_publish``."""
-    if first_publish is None or not path_exists(spark, bronze):
+    still open at ``first_publish``, read only from the event-day folders
+    the current batch touches (a copy has the same event day as its event)."""
+    if first_publish is None or not days:
+        return None
+    paths = [f"{bronze}/event_date={d.isoformat()}" for d in days]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
         return None
     horizon = F.lit(first_publish) - F.expr("INTERVAL 360 SECONDS")
-    stored = spark.read.schema(_BRONZE_LOG).parquet(bronze)
-    recent = stored.filter((F.col("batch_id") < batch_id)
-                           & (F.col("event_date") >= utc_date(horizon))
-                           & (F.col("event_ts") >= horizon))
+    stored = spark.read.schema(_BRONZE_LOG).option("basePath", bronze).parquet(*paths)
+    recent = stored.filter((F.col("batch_id") < batch_id) & (F.col("event_ts") >= horizon))
     return recent.select("event_id", window_start("event_ts").alias("window_start"))
 
 
 def _write_batch(spark: SparkSession, paths: StreamPaths):
     layout = LAYOUTS["bronze_streaming_transactions"]
+    order = [layout.partition, "batch_id", *layout.cluster]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        rows = None
         try:
-            kept = first_copies(batch)
-            first_publish = batch.agg(F.min("publish_ts")).first()[0]
-            earlier = _earlier_keys(spark, paths.bronze, batch_id, first_publish)
+            kept = first_copies(batch).withColumn(layout.partition, utc_date("event_ts"))
+            facts = kept.agg(F.min("publish_ts").alias("first"),
+                             F.collect_set(layout.partition).alias("days")).first()
+            earlier = _earlier_keys(spark, paths.bronze, batch_id, sorted(facts["days"] or []),
+                                    facts["first"])
             if earlier is not None:
                 kept = kept.join(earlier, ["event_id", "window_start"], "left_anti")
-            rows = kept.select(*BRONZE_FIELDS, F.current_timestamp().alias("ingest_ts"))
-            write_table(rows, f"{paths.bronze}/batch_id={batch_id}", layout,
-                        day_expr=utc_date("event_ts"), mode="overwrite")
+            rows = kept.select(*BRONZE_FIELDS, F.current_timestamp().alias("ingest_ts"),
+                               layout.partition, F.lit(batch_id).cast("long").alias("batch_id"))
+            rows = rows.persist()
+            # One folder per (event day, batch): a replayed batch overwrites
+            # exactly its own folders and leaves every other batch alone.
+            (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+             .write.partitionBy(layout.partition, "batch_id")
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .parquet(paths.bronze))
+            delta = (rows.groupBy(layout.partition, "channel")
+                     .agg(F.count(F.lit(1)).alias("events"),
+                          F.sum("amount").alias("amount_total")))
+            prev = _latest_counts(spark, paths.day_counts, batch_id)
+            total = delta if prev is None else prev.unionByName(delta)
+            total = (total.groupBy(layout.partition, "channel")
+                     .agg(F.sum("events").alias("events"),
+                          F.sum("amount_total").cast("decimal(38,9)").alias("amount_total")))
+            total.coalesce(1).write.mode("overwrite").parquet(
+                f"{paths.day_counts}/batch_id={batch_id}")
         finally:
+            if rows is not None:
+                rows.unpersist()
             batch.unpersist()
-        stored = spark.read.schema(_BRONZE_STORED).parquet(f"{paths.bronze}/batch_id={batch_id}")
-        delta = (stored.groupBy("event_date", "channel")
-                 .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_total")))
-        prev = _latest_counts(spark, paths.day_counts, batch_id)
-        total = delta if prev is None else prev.unionByName(delta)
-        total = (total.groupBy("event_date", "channel")
-                 .agg(F.sum("events").alias("events"),
-                      F.sum("amount_total").cast("decimal(38,9)").alias("amount_total")))
-        total.coalesce(1).write.mode("overwrite").parquet(
-            f"{paths.day_counts}/batch_id={batch_id}")
 
     return write
 
