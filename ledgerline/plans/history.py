@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ledgerline.functions.events import is_late
 from ledgerline.functions.money import to_money
-from ledgerline.functions.times import load_time, utc_date
+from ledgerline.functions.times import load_time, open_end, utc_date
+from ledgerline.operators.asof import asof_join
 from ledgerline.operators.latest import states_by_load
 from ledgerline.sources import tables
 from ledgerline.streaming.events import first_copies, valid_events
-from ledgerline.functions.events import is_late
 
 
 
@@ -119,3 +120,188 @@ def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.coalesce(batch_at_end, F.lit(False)) | s_first.isNull(), "BATCH")
         .otherwise("STREAMING").alias("final_source"),
         load_time(ends).alias("silver_load_ts"))
+
+
+def _stream_kept(spark: SparkSession, folder: str) -> DataFrame:
+    events = valid_events(tables.messages(spark, folder)).filter(
+        ~is_late("publish_ts", "event_ts"))
+    return first_copies(events)
+
+
+def _activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
+    """The first load whose 10:00 run comes after an instant: its calendar day
+    (the instant's day before 10:00, else the next day) mapped to the first
+    load day on or after it."""
+    d = utc_date(ts_col)
+    day = F.when(F.col(ts_col) < load_time(d), d).otherwise(F.date_add(d, 1))
+    return day, F.broadcast(_first_load_on_or_after(days))
+
+
+def _customer_activity(spark: SparkSession, folder: str, days: DataFrame) -> DataFrame:
+    """Per (customer, load day): the latest transaction time among the fact
+    rows as of that load, as (customer_id, as_of, last_ts) rows for the
+    days where it is known, built from change points per transaction.
+
+    A transaction's fact row can change only on its own load days, the day
+    its account first lands, the days its account changes owner, and the
+    days a streamed copy becomes visible.  At those change points the row's
+    (customer, time) is resolved; the last segment of a transaction holds
+    from its change point on (running maximum per customer), earlier
+    segments hold until the next change point and are expanded to their
+    load days.
+    """
+    txns, accounts = tables.transactions(spark, folder), tables.accounts(spark, folder)
+    w_t = Window.partitionBy("transaction_id").orderBy("x")
+
+    versions = states_by_load(txns, ["transaction_id"]).select(
+        F.col("transaction_id").cast("string").alias("transaction_id"),
+        F.col("load_date").alias("x"), "account_id",
+        F.col("transaction_ts").alias("batch_ts"))
+    known = accounts.groupBy("account_id").agg(F.min("ingestion_date").alias("known_from"))
+    acc_states = states_by_load(accounts, ["account_id"]).select("account_id", "load_date",
+                                                                 "customer_id")
+    w_a = Window.partitionBy("account_id").orderBy("load_date")
+    owner_changes = (acc_states
+                     .withColumn("_prev", F.lag("customer_id").over(w_a))
+                     .withColumn("_first", F.lag(F.lit(True)).over(w_a).isNull())
+                     .filter(F.col("_first") | ~F.col("customer_id").eqNullSafe(F.col("_prev")))
+                     .select("account_id", "load_date", "customer_id"))
+    owners = owner_changes.withColumn(
+        "until", F.lead("load_date").over(w_a))
+
+    # Change points of each transaction.
+    v_next = versions.withColumn("v_until", F.lead("x").over(w_t))
+    at_known = (v_next.join(known, "account_id")
+                .filter((F.col("known_from") > F.col("x"))
+                        & (F.col("v_until").isNull() | (F.col("known_from") < F.col("v_until"))))
+                .select("transaction_id", F.col("known_from").alias("x")))
+    at_owner = (v_next.join(owner_changes.withColumnRenamed("load_date", "o_day"), "account_id")
+                .filter((F.col("o_day") > F.col("x"))
+                        & (F.col("v_until").isNull() | (F.col("o_day") < F.col("v_until"))))
+                .select("transaction_id", F.col("o_day").alias("x")))
+    kept = _stream_kept(spark, folder)
+    act_day, first_load = _activation_day(days, "event_ts")
+    stream_rows = (kept.withColumn("day", act_day).join(first_load, "day")
+                   .select("transaction_id", F.col("load").alias("x"),
+                           F.struct(F.col("event_ts"), F.col("account_id"), F.col("customer_id"),
+                                    F.col("transaction_type"), F.col("amount"),
+                                    F.col("currency"), F.col("channel"), F.col("merchant"))
+                           .alias("s")))
+    stream_best = stream_rows.groupBy("transaction_id", "x").agg(F.max("s").alias("s"))
+    points = (versions.select("transaction_id", "x").unionByName(at_known)
+              .unionByName(at_owner).unionByName(stream_best.select("transaction_id", "x"))
+              .distinct())
+
+    # Resolve, at each change point, the batch version in effect and the best
+    # stream copy visible so far (windows per transaction: a handful of rows).
+    upto = w_t.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    version = F.struct("account_id", "batch_ts")
+    resolved = (points
+                .join(versions.withColumn("_v", version).select("transaction_id", "x", "_v"),
+                      ["transaction_id", "x"], "left")
+                .join(stream_best, ["transaction_id", "x"], "left")
+                .withColumn("_v", F.last("_v", ignorenulls=True).over(upto))
+                .withColumn("s", F.max("s").over(upto))
+                .withColumn("next_x", F.lead("x").over(w_t))
+                .select("transaction_id", "x", "next_x",
+                        F.col("_v.account_id").alias("account_id"),
+                        F.col("_v.batch_ts").alias("batch_ts"), "s"))
+
+    # Owner of the version's account at the change point (bucketed as-of
+    # join: the settlement account's many points spread over buckets).
+    owner_ranges = owners.select(
+        "account_id", F.col("customer_id").alias("owner"),
+        load_time("load_date").alias("o_start"),
+        F.coalesce(load_time("until"), open_end()).alias("o_end"))
+    with_known = (resolved.join(known, "account_id", "left")
+                  .withColumn("x_ts", load_time("x")))
+    with_owner = asof_join(with_known, owner_ranges, "account_id", "x_ts", "o_start", "o_end",
+                           ["owner"])
+    batch_on = (F.col("account_id").isNotNull() & F.col("known_from").isNotNull()
+                & (F.col("known_from") <= F.col("x")))
+    segments = with_owner.select(
+        "x", "next_x",
+        F.when(batch_on, F.col("owner")).when(F.col("s").isNotNull(), F.col("s.customer_id"))
+        .alias("customer_id"),
+        F.when(batch_on, F.col("batch_ts")).when(F.col("s").isNotNull(), F.col("s.event_ts"))
+        .alias("ts"))
+    return segments.filter(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
+
+
+def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer mart as each daily load would have written it.
+
+    Loads are the landing days of the three change tables.  For each load,
+    every customer known by then gets its latest name and KYC status, the
+    count and total balance of the accounts whose latest row names it, and
+    its latest transaction time in the fact table as of that load.
+
+    Work is proportional to the change rows plus the output: names expand
+    customer states over load days; account totals are running sums of the
+    +/- deltas each account state change makes; transaction times come from
+    per-transaction change points (open-ended segments feed a running
+    maximum, finite ones are expanded over their own days).
+    """
+    customers = tables.customers(spark, folder)
+    accounts = tables.accounts(spark, folder)
+    txns = tables.transactions(spark, folder)
+    days = load_days(customers, accounts, txns)
+    w_c = Window.partitionBy("customer_id").orderBy("as_of")
+    running = w_c.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    grid = expand_to_loads(states_by_load(customers, ["customer_id"]), "customer_id", days)
+    grid = grid.select("customer_id", "as_of",
+                       F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
+                       .alias("full_name"), "kyc_status")
+
+    # Account deltas: each account state adds itself to its owner and removes
+    # the previous state from the previous owner.
+    acc = states_by_load(accounts, ["account_id"]).select(
+        "account_id", "load_date", "customer_id", to_money("balance").alias("balance"))
+    w_a = Window.partitionBy("account_id").orderBy("load_date")
+    acc = (acc.withColumn("p_owner", F.lag("customer_id").over(w_a))
+           .withColumn("p_balance", F.lag("balance").over(w_a))
+           .withColumn("p_exists", F.lag(F.lit(True)).over(w_a).isNotNull()))
+    zero = F.lit(0).cast("decimal(38,9)")
+    plus = acc.select(F.col("customer_id"), F.col("load_date").alias("as_of"),
+                      F.lit(1).alias("d_n"), F.coalesce("balance", zero).alias("d_bal"),
+                      F.col("balance").isNotNull().cast("int").alias("d_nn"))
+    minus = acc.filter("p_exists").select(
+        F.col("p_owner").alias("customer_id"), F.col("load_date").alias("as_of"),
+        F.lit(-1).alias("d_n"), (-F.coalesce("p_balance", zero)).alias("d_bal"),
+        (-F.col("p_balance").isNotNull().cast("int")).alias("d_nn"))
+    deltas = (plus.unionByName(minus).filter(F.col("customer_id").isNotNull())
+              .groupBy("customer_id", "as_of")
+              .agg(F.sum("d_n").alias("d_n"), F.sum("d_bal").alias("d_bal"),
+                   F.sum("d_nn").alias("d_nn")))
+
+    segments = _customer_activity(spark, folder, days)
+    lasting = (segments.filter(F.col("next_x").isNull())
+               .groupBy("customer_id", F.col("x").alias("as_of"))
+               .agg(F.max("ts").alias("p_ts")))
+    passing = (segments.filter(F.col("next_x").isNotNull())
+               .groupBy("customer_id", "x", "next_x").agg(F.max("ts").alias("ts"))
+               .withColumn("as_of", F.explode(F.sequence("x", F.date_sub("next_x", 1))))
+               .join(F.broadcast(days.withColumnRenamed("load_date", "as_of")), "as_of")
+               .groupBy("customer_id", "as_of").agg(F.max("ts").alias("f_ts")))
+
+    keyed = (grid.select("customer_id", "as_of", F.lit(True).alias("_grid"))
+             .unionByName(deltas, allowMissingColumns=True)
+             .unionByName(lasting, allowMissingColumns=True)
+             .groupBy("customer_id", "as_of")
+             .agg(F.max("_grid").alias("_grid"), F.sum("d_n").alias("d_n"),
+                  F.sum("d_bal").alias("d_bal"), F.sum("d_nn").alias("d_nn"),
+                  F.max("p_ts").alias("p_ts")))
+    totals = (keyed
+              .withColumn("n", F.sum(F.coalesce("d_n", F.lit(0))).over(running))
+              .withColumn("bal", F.sum(F.coalesce("d_bal", zero)).over(running))
+              .withColumn("nn", F.sum(F.coalesce("d_nn", F.lit(0))).over(running))
+              .withColumn("p_ts", F.max("p_ts").over(running))
+              .filter(F.col("_grid")))
+    out = (grid.join(totals, ["customer_id", "as_of"])
+           .join(passing, ["customer_id", "as_of"], "left"))
+    return out.select(
+        F.col("as_of").alias("snapshot_date"), "customer_id", "full_name", "kyc_status",
+        F.col("n").cast("bigint").alias("total_accounts"),
+        F.when(F.col("nn") > 0, F.col("bal")).cast("decimal(38,9)").alias("total_balance"),
+        F.greatest("p_ts", "f_ts").alias("last_transaction_ts"))
