@@ -11,7 +11,7 @@ from ledgerline.functions.rows import differs_null_safe
 from ledgerline.functions.times import lit_date
 from ledgerline.operators.asof import asof_join
 from ledgerline.operators.history import next_load_days, versions_by_fold
-from ledgerline.operators.latest import earliest_per_key, latest_per_key, states_by_load
+from ledgerline.operators.latest import earliest_per_key, latest_per_key
 from ledgerline.operators.merge import match_split
 from ledgerline.plans import silver
 from ledgerline.plans.bronze import latest_accounts, latest_customers

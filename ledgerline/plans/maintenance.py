@@ -10,16 +10,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from ledgerline.functions.times import lit_instant, load_time, utc_date
-from ledgerline.operators.latest import latest_per_key
+from ledgerline.functions.times import instant, lit_instant, load_time, utc_date
 from ledgerline.operators.merge import scd2_merge, upsert
 from ledgerline.plans import gold, silver
 from ledgerline.plans.bronze import latest_accounts, latest_customers
+from ledgerline.plans.extract import run_extract
+from ledgerline.plans.load import load_bronze
 from ledgerline.schemas import (CUSTOMER_360, DAILY_ACCOUNT_BALANCE, DAILY_TRANSACTION_SUMMARY,
-                                FACT_TRANSACTIONS, FRAUD_INDICATORS, LAYOUTS)
+                                FACT_TRANSACTIONS, FRAUD_INDICATORS, LAYOUTS, MONEY_COLUMNS,
+                                SOURCE_MONEY, SOURCE_SCHEMAS)
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
-from ledgerline.sources.landing import read_stored, write_table
+from ledgerline.sources.landing import landing_schema, read_landing, read_stored, write_table
+from ledgerline.streaming.ingest import read_bronze
+from ledgerline.streaming.queries import ingest_folder
 
 MART_SCHEMAS = {
     "customer_360": CUSTOMER_360,
@@ -34,11 +38,7 @@ def store_fact(fact: DataFrame, path: str) -> DataFrame:
     by account and customer; return it read back."""
     layout = LAYOUTS["fact_transactions"]
     write_table(fact, path, layout, day_expr=utc_date("transaction_ts"), mode="overwrite")
-    return read_stored(spark_of(fact), path, FACT_TRANSACTIONS, layout)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    return read_stored(fact.sparkSession, path, FACT_TRANSACTIONS, layout)
 
 
 def store_mart(df: DataFrame, path: str, mart: str, replace: bool = True) -> None:
@@ -66,14 +66,15 @@ def partitioned_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
                  F.count_distinct("account_id").alias("distinct_accounts")))
 
 
-def build_marts(spark: SparkSession, folder: str, run_date, fact: DataFrame
-                ) -> dict[str, DataFrame]:
-    customers, accounts = tables.customers(spark, folder), tables.accounts(spark, folder)
+def build_marts(customers: DataFrame, accounts: DataFrame, fact: DataFrame, run_date,
+                customer_dim: DataFrame | None = None,
+                account_dim: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four marts of one run date from the run's inputs."""
+    customer_dim = customer_dim if customer_dim is not None else silver.customer_history(customers)
+    account_dim = account_dim if account_dim is not None else silver.account_history(accounts)
     return {
-        "customer_360": gold.customer_profile(customers, accounts, fact,
-                                              silver.customer_history(customers), run_date),
-        "daily_account_balance": gold.account_balances(accounts, silver.account_history(accounts),
-                                                       run_date),
+        "customer_360": gold.customer_profile(customers, accounts, fact, customer_dim, run_date),
+        "daily_account_balance": gold.account_balances(accounts, account_dim, run_date),
         "daily_transaction_summary": gold.transaction_summary(fact),
         "fraud_indicators": gold.high_value_accounts(fact, run_date),
     }
@@ -84,7 +85,8 @@ def gold_rerun_replace(spark: SparkSession, folder: str,
     """Write the four marts twice for one date; the second run replaces."""
     root = work_dir(spark, "gold")
     fact = store_fact(silver.fact_transactions(spark, folder), f"{root}/fact")
-    marts = build_marts(spark, folder, run_date, fact)
+    marts = build_marts(tables.customers(spark, folder), tables.accounts(spark, folder), fact,
+                        run_date)
     counts = {m: [] for m in marts}
     for _ in range(2):
         for m, df in marts.items():
@@ -150,13 +152,6 @@ def daily_batch_chain(spark: SparkSession, folder: str,
                       run_ts: dt.datetime | str = "2026-01-01T10:00:00Z") -> DataFrame:
     """A daily run end to end: extract, bronze, silver, gold, each layer
     after the previous one finished.  Returns rows written per table."""
-    from ledgerline.plans.extract import run_extract
-    from ledgerline.plans.load import load_bronze
-    from ledgerline.schemas import SOURCE_SCHEMAS
-    from ledgerline.sources.landing import landing_schema, read_landing
-    from ledgerline.streaming.queries import ingest_folder
-    from ledgerline.streaming.ingest import read_bronze
-
     root = work_dir(spark, "daily")
     state = tables.read_table(spark, folder, "cdc_state")
     # Extract: changed rows since each watermark into landing.
@@ -164,9 +159,10 @@ def daily_batch_chain(spark: SparkSession, folder: str,
                 f"{root}/landing", f"{root}/cdc_state")
 
     def landed(name: str) -> DataFrame:
+        """Landed rows of a table, money restored to the source type."""
         df = read_landing(spark, f"{root}/landing/{name}", landing_schema(SOURCE_SCHEMAS[name]))
-        money = {"account_changes": "balance", "txn_changes": "amount"}.get(name)
-        return df.withColumn(money, F.col(money).cast("decimal(15,2)")) if money else df
+        money = MONEY_COLUMNS.get(name)
+        return df.withColumn(money, F.col(money).cast(SOURCE_MONEY)) if money else df
 
     # Bronze: latest row per key from landing, appended.
     config = tables.read_table(spark, folder, "load_config")
@@ -177,11 +173,14 @@ def daily_batch_chain(spark: SparkSession, folder: str,
     stream = read_bronze(spark, ingest_folder(spark, folder).bronze)
     silver.customer_history(customers).write.parquet(f"{root}/dim_customer")
     silver.account_history(accounts).write.parquet(f"{root}/dim_account")
+    customer_dim = spark.read.parquet(f"{root}/dim_customer")
+    account_dim = spark.read.parquet(f"{root}/dim_account")
     fact = store_fact(silver.to_fact(silver.fact_source(txns, accounts, stream),
                                      lit_instant(run_ts)), f"{root}/fact")
     # Gold: the four marts for the run's date.
-    run_date = silver_run_date(run_ts)
-    for m, df in build_marts(spark, folder, run_date, fact).items():
+    run_date = instant(run_ts).date()
+    marts = build_marts(customers, accounts, fact, run_date, customer_dim, account_dim)
+    for m, df in marts.items():
         store_mart(df, f"{root}/{m}", m)
     out = [("bronze", r.target_table, r.records_written) for r in audit.collect()]
     out += [("silver", t, spark.read.parquet(f"{root}/{t}").count())
@@ -189,7 +188,3 @@ def daily_batch_chain(spark: SparkSession, folder: str,
     out += [("gold", m, read_mart(spark, f"{root}/{m}", m).count()) for m in MART_SCHEMAS]
     return spark.createDataFrame(out, "layer string, table_name string, rows_written bigint")
 
-
-def silver_run_date(run_ts) -> dt.date:
-    from ledgerline.functions.times import instant
-    return instant(run_ts).date()
