@@ -33,27 +33,24 @@ EVENT_FIELDS = ("event_id", "transaction_id", "account_id", "customer_id", "amou
                 "currency", "transaction_type", "channel", "merchant", "event_ts", "status")
 
 
-def _get(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "variant")
-
-
-def _kind(v: Column, key: str) -> Column:
-    return F.schema_of_variant(_get(v, key))
+_ALL_KEYS = (*REQUIRED_KEYS, "status")
+# Every key of interest as a VARIANT field: one cast of the whole object
+# instead of one path lookup per key.  A missing key becomes a NULL field, a
+# JSON null a VARIANT null (type VOID), and a payload that is not an object a
+# NULL struct.
+_KEYS_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in _ALL_KEYS) + ">"
 
 
 def _iso_instant(text: Column) -> Column:
-    """Instant denoted by ISO-8601 text; NULL when the text is not of that shape."""
-    shaped = text.rlike(ISO_DATETIME)
-    date = F.regexp_extract(text, ISO_DATETIME, 1)
-    clock = F.regexp_extract(text, ISO_DATETIME, 2)
+    """Instant denoted by ISO-8601 text; NULL when the text is not of that shape.
+
+    Text without a zone is UTC; a time without seconds gets ``:00``.
+    """
     zone = F.regexp_extract(text, ISO_DATETIME, 3)
-    offset = (F.when((zone == "") | (F.upper(zone) == "Z"), F.lit("+00:00"))
-              .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-              .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"),
-                                                  F.substring(zone, 4, 2)))
-              .otherwise(zone))
-    normal = F.concat(date, F.lit("T"), clock, offset)
-    return F.when(shaped, F.try_to_timestamp(normal))
+    body = text.substr(F.lit(1), F.length(text) - F.length(zone))
+    body = F.when(F.length(body) == 16, F.concat(body, F.lit(":00"))).otherwise(body)
+    offset = F.when((zone == "") | (F.upper(zone) == "Z"), F.lit("+00:00")).otherwise(zone)
+    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(F.concat(body, offset)))
 
 
 def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -61,35 +58,39 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
 
     ``reason`` names the first failing check and is NULL for valid events;
     invalid messages keep their fields NULL.  Works on batch and streaming
-    DataFrames alike.  Each intermediate (the JSON value, the JSON type of
-    each key, the parsed event time) is its own column, computed once.
+    DataFrames alike.  Each intermediate (the keys as VARIANT values, the
+    JSON type of each, the parsed event time) is its own column, computed
+    once.
     """
     text = F.col(payload).cast("string")
     staged = (messages
               .withColumn("_utf8", F.is_valid_utf8(text))
               .withColumn("_text", F.when(F.col("_utf8"), text)))
     trimmed = F.trim(F.col("_text"))
-    staged = staged.withColumn(
-        "_v", F.when(trimmed.startswith("{") & trimmed.endswith("}"),
-                     F.try_parse_json(F.col("_text"))))
-    v = F.col("_v")
-    kinds = [F.schema_of_variant(_get(v, k)).alias(f"_k_{k}") for k in (*REQUIRED_KEYS, "status")]
+    parsed = F.when(trimmed.startswith("{") & trimmed.endswith("}"),
+                    F.try_parse_json(F.col("_text")))
+    staged = staged.withColumn("_s", F.try_variant_get(parsed, "$", _KEYS_STRUCT))
+
+    def field(key: str) -> Column:
+        return F.col(f"_s.{key}")
+
+    kinds = [F.schema_of_variant(field(k)).alias(f"_k_{k}") for k in _ALL_KEYS]
     staged = staged.select("*", *kinds)
     staged = staged.withColumn(
         "_ts", F.when(F.col("_k_event_ts") == "STRING",
-                      _iso_instant(F.try_variant_get(v, "$.event_ts", "string"))))
+                      _iso_instant(F.try_variant_get(field("event_ts"), "$", "string"))))
     staged = staged.withColumn(
-        "_amount", F.try_variant_get(v, "$.amount", MONEY.simpleString()))
+        "_amount", F.try_variant_get(field("amount"), "$", MONEY.simpleString()))
 
     def kind(key: str) -> Column:
         return F.col(f"_k_{key}")
 
     checks: list[tuple[Column, str]] = [
         (~F.col("_utf8"), "payload is not UTF-8"),
-        (v.isNull(), "payload is not a single JSON object"),
+        (F.col("_s").isNull(), "payload is not a single JSON object"),
     ]
     for key in REQUIRED_KEYS:
-        checks.append((kind(key).isNull(), f"missing key: {key}"))
+        checks.append((field(key).isNull(), f"missing key: {key}"))
     checks.append((F.col("_ts").isNull(), "event_ts is not ISO-8601 date-time text"))
     for key in INTEGER_KEYS:
         checks.append((~kind(key).isin("BIGINT", "VOID"), f"{key} is not an integer"))
@@ -107,25 +108,24 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     def keep(c: Column) -> Column:
         return F.when(ok, c)
 
+    def value(key: str, kind_: str) -> Column:
+        return keep(F.variant_get(field(key), "$", kind_)).alias(key)
+
     fields = [
-        keep(F.variant_get(v, "$.event_id", "string")).alias("event_id"),
-        keep(F.variant_get(v, "$.transaction_id", "string")).alias("transaction_id"),
-        keep(F.variant_get(v, "$.account_id", "bigint")).alias("account_id"),
-        keep(F.variant_get(v, "$.customer_id", "bigint")).alias("customer_id"),
+        value("event_id", "string"), value("transaction_id", "string"),
+        value("account_id", "bigint"), value("customer_id", "bigint"),
         keep(F.col("_amount")).alias("amount"),
-        keep(F.variant_get(v, "$.currency", "string")).alias("currency"),
-        keep(F.variant_get(v, "$.transaction_type", "string")).alias("transaction_type"),
-        keep(F.variant_get(v, "$.channel", "string")).alias("channel"),
-        keep(F.variant_get(v, "$.merchant", "string")).alias("merchant"),
+        value("currency", "string"), value("transaction_type", "string"),
+        value("channel", "string"), value("merchant", "string"),
         keep(F.col("_ts")).alias("event_ts"),
-        keep(F.when(kind("status") == "STRING",
-                    F.try_variant_get(v, "$.status", "string"))).alias("status"),
+        keep(F.when(kind("status") == "STRING", F.variant_get(field("status"), "$", "string")))
+        .alias("status"),
     ]
-    parsed = F.struct(*fields, ok.alias("is_valid"), F.col("reason"))
+    parsed_row = F.struct(*fields, ok.alias("is_valid"), F.col("reason"))
     # Emitting the parsed record through a one-row generator keeps later
     # filters on validity above the parse: otherwise Catalyst would push them
     # down and inline the JSON parse into the predicate once per reference.
-    return staged.select(*messages.columns, F.inline(F.array(parsed)))
+    return staged.select(*messages.columns, F.inline(F.array(parsed_row)))
 
 
 MINUTE_MICROS = 60_000_000

@@ -33,10 +33,15 @@ def load_days(*frames: DataFrame) -> DataFrame:
     return days.distinct()
 
 
-def expand_to_loads(states: DataFrame, key: str, days: DataFrame) -> DataFrame:
+def last_load_day(days: DataFrame):
+    """The latest load day (one small aggregation)."""
+    return days.agg(F.max("load_date")).first()[0]
+
+
+def expand_to_loads(states: DataFrame, key: str, days: DataFrame, last=None) -> DataFrame:
     """Repeat each key state on every load day from its own load until the
     key's next load with rows (exclusive), or the last load day."""
-    last = days.agg(F.max("load_date")).first()[0]
+    last = last if last is not None else last_load_day(days)
     nxt = F.lead("load_date").over(Window.partitionBy(key).orderBy("load_date"))
     until = F.coalesce(F.date_sub(nxt, 1), F.lit(last))
     spread = (states.withColumn("_until", until)
@@ -76,7 +81,7 @@ def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
     """
     txns, accounts = tables.transactions(spark, folder), tables.accounts(spark, folder)
     days = load_days(txns, accounts)
-    last_load = days.agg(F.max("load_date")).first()[0]
+    last_load = last_load_day(days)
     prev_load = days.select(
         "load_date", F.lag("load_date").over(Window.orderBy("load_date")).alias("prev_load"))
 
@@ -137,7 +142,7 @@ def _activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
     return day, F.broadcast(_first_load_on_or_after(days))
 
 
-def _customer_activity(spark: SparkSession, folder: str, days: DataFrame) -> DataFrame:
+def _customer_activity(spark: SparkSession, folder: str, days: DataFrame, last) -> DataFrame:
     """Per (customer, load day): the latest transaction time among the fact
     rows as of that load, as (customer_id, as_of, last_ts) rows for the
     days where it is known, built from change points per transaction.
@@ -216,7 +221,7 @@ def _customer_activity(spark: SparkSession, folder: str, days: DataFrame) -> Dat
     with_known = (resolved.join(known, "account_id", "left")
                   .withColumn("x_ts", load_time("x")))
     with_owner = asof_join(with_known, owner_ranges, "account_id", "x_ts", "o_start", "o_end",
-                           ["owner"])
+                           ["owner"], horizon=load_time(F.lit(last)))
     batch_on = (F.col("account_id").isNotNull() & F.col("known_from").isNotNull()
                 & (F.col("known_from") <= F.col("x")))
     segments = with_owner.select(
@@ -246,10 +251,11 @@ def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
     accounts = tables.accounts(spark, folder)
     txns = tables.transactions(spark, folder)
     days = load_days(customers, accounts, txns)
+    last = last_load_day(days)
     w_c = Window.partitionBy("customer_id").orderBy("as_of")
     running = w_c.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    grid = expand_to_loads(states_by_load(customers, ["customer_id"]), "customer_id", days)
+    grid = expand_to_loads(states_by_load(customers, ["customer_id"]), "customer_id", days, last)
     grid = grid.select("customer_id", "as_of",
                        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
                        .alias("full_name"), "kyc_status")
@@ -275,7 +281,7 @@ def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
               .agg(F.sum("d_n").alias("d_n"), F.sum("d_bal").alias("d_bal"),
                    F.sum("d_nn").alias("d_nn")))
 
-    segments = _customer_activity(spark, folder, days)
+    segments = _customer_activity(spark, folder, days, last)
     lasting = (segments.filter(F.col("next_x").isNull())
                .groupBy("customer_id", F.col("x").alias("as_of"))
                .agg(F.max("ts").alias("p_ts")))
