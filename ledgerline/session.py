@@ -36,16 +36,3 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared root for one job run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def tune_for_pipeline(spark: SparkSession) -> None:
-    """Settings every job of the pipeline expects.
-
-    Adaptive execution re-plans joins and aggregations at run time: it turns
-    sort-merge joins into broadcast joins only after measuring the shuffled
-    side, splits skewed join partitions (one settlement account carries about
-    a tenth of all transactions), and coalesces small shuffle partitions.
-    """
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
