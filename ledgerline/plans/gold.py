@@ -125,17 +125,25 @@ def customer_360_fan_out(spark: SparkSession, folder: str,
                             fan_out=True).drop("customer_sk")
 
 
+# log2 of the HLL sketch's register count: a standard error of about 0.4% on
+# large groups; small groups are kept as exact coupon lists.
+HLL_LG_K = 16
+
+
 def approx_distinct_accounts_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct transacting accounts per day and channel.
 
-    HyperLogLog++ with a 1% relative standard deviation: mergeable sketches
-    per partition, no shuffle of the account ids themselves.
+    DataSketches HLL sketches are built per partition and merged, so account
+    ids are never shuffled; a group with few accounts stays in the sketch's
+    exact list mode, so small counts are not rounded off by register
+    collisions.  The sketches are mergeable (``hll_union_agg``) for rollups.
     """
     fact = silver.fact_transactions(spark, folder)
     return (fact.groupBy(utc_date("transaction_ts").alias("transaction_date"), "channel")
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.approx_count_distinct("account_id", 0.01).cast("double")
-                 .alias("approx_accounts")))
+                 F.hll_sketch_agg("account_id", HLL_LG_K).alias("_sketch"))
+            .select("transaction_date", "channel", "transactions",
+                    F.hll_sketch_estimate("_sketch").cast("double").alias("approx_accounts")))
 
 
 def approx_amount_quantiles_by_channel(spark: SparkSession, folder: str,
