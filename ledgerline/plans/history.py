@@ -162,25 +162,23 @@ def _customer_activity(spark: SparkSession, folder: str, days: DataFrame, last)
         F.col("transaction_id").cast("string").alias("transaction_id"),
         F.col("load_date").alias("x"), "account_id",
         F.col("transaction_ts").alias("batch_ts"))
-    known = accounts.groupBy("account_id").agg(F.min("ingestion_date").alias("known_from"))
+    # Owner changes of each account; the first one is the day it lands, so
+    # an account is known on a day exactly when an owner range covers it.
     acc_states = states_by_load(accounts, ["account_id"]).select("account_id", "load_date",
                                                                  "customer_id")
     w_a = Window.partitionBy("account_id").orderBy("load_date")
-    owner_changes = (acc_states
-                     .withColumn("_prev", F.lag("customer_id").over(w_a))
-                     .withColumn("_first", F.lag(F.lit(True)).over(w_a).isNull())
-                     .filter(F.col("_first") | ~F.col("customer_id").eqNullSafe(F.col("_prev")))
-                     .select("account_id", "load_date", "customer_id"))
-    owners = owner_changes.withColumn(
-        "until", F.lead("load_date").over(w_a))
-
-    # Change points of each transaction.
+    owners = (acc_states
+              .withColumn("_prev", F.lag("customer_id").over(w_a))
+              .withColumn("_first", F.lag(F.lit(True)).over(w_a).isNull())
+              .filter(F.col("_first") | ~F.col("customer_id").eqNullSafe(F.col("_prev")))
+              .select("account_id", "load_date", "customer_id")
+              .withColumn("until", F.lead("load_date").over(w_a)))
+
+    # Change points: the transaction's own load days, the days its version's
+    # account lands or changes owner, and the days a streamed copy shows.
     v_next = versions.withColumn("v_until", F.lead("x").over(w_t))
-    at_known = (v_next.join(known, "account_id")
-                .filter((F.col("known_from") > F.col("x"))
-                        & (F.col("v_until").isNull() | (F.col("known_from") < F.col("v_until"))))
-                .select("transaction_id", F.col("known_from").alias("x")))
-    at_owner = (v_next.join(owner_changes.withColumnRenamed("load_date", "o_day"), "account_id")
+    at_owner = (v_next.join(owners.select("account_id", F.col("load_date").alias("o_day")),
+                            "account_id")
                 .filter((F.col("o_day") > F.col("x"))
                         & (F.col("v_until").isNull() | (F.col("o_day") < F.col("v_until"))))
                 .select("transaction_id", F.col("o_day").alias("x")))
@@ -192,38 +190,35 @@ def _customer_activity(spark: SparkSession, folder: str, days: DataFrame, last)
                                     F.col("transaction_type"), F.col("amount"),
                                     F.col("currency"), F.col("channel"), F.col("merchant"))
                            .alias("s")))
-    stream_best = stream_rows.groupBy("transaction_id", "x").agg(F.max("s").alias("s"))
-    points = (versions.select("transaction_id", "x").unionByName(at_known)
-              .unionByName(at_owner).unionByName(stream_best.select("transaction_id", "x"))
-              .distinct())
-
-    # Resolve, at each change point, the batch version in effect and the best
-    # stream copy visible so far (windows per transaction: a handful of rows).
+    version_t = "struct<account_id: bigint, batch_ts: timestamp>"
+    tagged = (versions.select("transaction_id", "x",
+                              F.struct("account_id", "batch_ts").cast(version_t).alias("_v"))
+              .unionByName(at_owner, allowMissingColumns=True)
+              .unionByName(stream_rows, allowMissingColumns=True))
+    points = tagged.groupBy("transaction_id", "x").agg(F.max("_v").alias("_v"),
+                                                       F.max("s").alias("s"))
+
+    # At each point: the batch version in effect and the best stream copy
+    # visible so far (windows per transaction: a handful of rows).
     upto = w_t.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    version = F.struct("account_id", "batch_ts")
     resolved = (points
-                .join(versions.withColumn("_v", version).select("transaction_id", "x", "_v"),
-                      ["transaction_id", "x"], "left")
-                .join(stream_best, ["transaction_id", "x"], "left")
                 .withColumn("_v", F.last("_v", ignorenulls=True).over(upto))
                 .withColumn("s", F.max("s").over(upto))
                 .withColumn("next_x", F.lead("x").over(w_t))
                 .select("transaction_id", "x", "next_x",
                         F.col("_v.account_id").alias("account_id"),
-                        F.col("_v.batch_ts").alias("batch_ts"), "s"))
+                        F.col("_v.batch_ts").alias("batch_ts"), "s",
+                        load_time("x").alias("x_ts")))
 
-    # Owner of the version's account at the change point (bucketed as-of
-    # join: the settlement account's many points spread over buckets).
+    # Owner of the version's account at the point (bucketed as-of join: the
+    # settlement account's many points spread over buckets).
     owner_ranges = owners.select(
         "account_id", F.col("customer_id").alias("owner"),
         load_time("load_date").alias("o_start"),
         F.coalesce(load_time("until"), open_end()).alias("o_end"))
-    with_known = (resolved.join(known, "account_id", "left")
-                  .withColumn("x_ts", load_time("x")))
-    with_owner = asof_join(with_known, owner_ranges, "account_id", "x_ts", "o_start", "o_end",
+    with_owner = asof_join(resolved, owner_ranges, "account_id", "x_ts", "o_start", "o_end",
                            ["owner"], horizon=load_time(F.lit(last)))
-    batch_on = (F.col("account_id").isNotNull() & F.col("known_from").isNotNull()
-                & (F.col("known_from") <= F.col("x")))
+    batch_on = F.col("account_id").isNotNull() & F.col("has_version")
     segments = with_owner.select(
         "x", "next_x",
         F.when(batch_on, F.col("owner")).when(F.col("s").isNotNull(), F.col("s.customer_id"))
@@ -291,23 +286,25 @@ def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
                .join(F.broadcast(days.withColumnRenamed("load_date", "as_of")), "as_of")
                .groupBy("customer_id", "as_of").agg(F.max("ts").alias("f_ts")))
 
-    keyed = (grid.select("customer_id", "as_of", F.lit(True).alias("_grid"))
+    keyed = (grid.withColumn("_grid", F.lit(True))
              .unionByName(deltas, allowMissingColumns=True)
              .unionByName(lasting, allowMissingColumns=True)
+             .unionByName(passing, allowMissingColumns=True)
              .groupBy("customer_id", "as_of")
-             .agg(F.max("_grid").alias("_grid"), F.sum("d_n").alias("d_n"),
-                  F.sum("d_bal").alias("d_bal"), F.sum("d_nn").alias("d_nn"),
-                  F.max("p_ts").alias("p_ts")))
+             .agg(F.max("_grid").alias("_grid"),
+                  F.max(F.struct("full_name", "kyc_status")).alias("_c"),
+                  F.sum("d_n").alias("d_n"), F.sum("d_bal").alias("d_bal"),
+                  F.sum("d_nn").alias("d_nn"), F.max("p_ts").alias("p_ts"),
+                  F.max("f_ts").alias("f_ts")))
     totals = (keyed
               .withColumn("n", F.sum(F.coalesce("d_n", F.lit(0))).over(running))
               .withColumn("bal", F.sum(F.coalesce("d_bal", zero)).over(running))
               .withColumn("nn", F.sum(F.coalesce("d_nn", F.lit(0))).over(running))
               .withColumn("p_ts", F.max("p_ts").over(running))
               .filter(F.col("_grid")))
-    out = (grid.join(totals, ["customer_id", "as_of"])
-           .join(passing, ["customer_id", "as_of"], "left"))
-    return out.select(
-        F.col("as_of").alias("snapshot_date"), "customer_id", "full_name", "kyc_status",
+    return totals.select(
+        F.col("as_of").alias("snapshot_date"), "customer_id",
+        F.col("_c.full_name").alias("full_name"), F.col("_c.kyc_status").alias("kyc_status"),
         F.col("n").cast("bigint").alias("total_accounts"),
         F.when(F.col("nn") > 0, F.col("bal")).cast("decimal(38,9)").alias("total_balance"),
         F.greatest("p_ts", "f_ts").alias("last_transaction_ts"))
