@@ -124,7 +124,7 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     parsed_row = F.struct(*fields, ok.alias("is_valid"), F.col("reason"))
     # Emitting the parsed record through a one-row generator keeps later
     # filters on validity above the parse: otherwise Catalyst would push them
-    # down and inline the JSON parse into the predicate once per reference.
+    # down and inline the JSON parse into the predicate once per use.
     return staged.select(*messages.columns, F.inline(F.array(parsed_row)))
 
 
