@@ -49,13 +49,18 @@ _BRONZE_LOG = T.StructType([*_BRONZE_STORED.fields, T.StructField("batch_id", T.
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where the ingest reads and writes; all on shared storage."""
+    """Where the ingest reads and writes; all on shared storage.
+
+    ``bus`` is a folder of message files, or a glob of files with
+    ``bus_base`` naming the folder that holds them.
+    """
 
     bus: str
     bronze: str
     dead_letters: str
     day_counts: str
     checkpoints: str
+    bus_base: str | None = None
 
 
 def deliver(messages: DataFrame, bus: str) -> None:
@@ -141,6 +146,8 @@ def run_ingest(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: i
     checkpoints under ``paths.checkpoints``.
     """
     reader = spark.readStream.schema(TXN_MESSAGES)
+    if paths.bus_base:
+        reader = reader.option("basePath", paths.bus_base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     parsed = parsed_messages(reader.parquet(paths.bus))

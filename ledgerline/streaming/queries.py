@@ -1,8 +1,8 @@
 """Stream-ingest queries over a data folder's message table.
 
-The message table is delivered to a fresh bus folder and the streaming
-ingest runs over it until everything delivered is processed; the queries
-return what the ingest wrote.  The batch-only views (parse, late events,
+The streaming ingest reads the folder's message table as its source and
+runs until every message is processed; the queries return what the ingest
+wrote.  The batch-only views (parse, late events,
 window copies) apply the same rules to the whole table.
 """
 
@@ -13,20 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
 from ledgerline.streaming import events as rules
-from ledgerline.streaming.ingest import (StreamPaths, deliver, read_bronze, read_day_counts,
+from ledgerline.streaming.ingest import (StreamPaths, read_bronze, read_day_counts,
                                          read_dead_letters, run_ingest)
 
 
-def stream_paths(root: str) -> StreamPaths:
-    return StreamPaths(bus=f"{root}/bus", bronze=f"{root}/bronze",
+def stream_paths(root: str, bus: str | None = None, bus_base: str | None = None) -> StreamPaths:
+    return StreamPaths(bus=bus or f"{root}/bus", bronze=f"{root}/bronze",
                        dead_letters=f"{root}/dead_letters", day_counts=f"{root}/day_counts",
-                       checkpoints=f"{root}/checkpoints")
+                       checkpoints=f"{root}/checkpoints", bus_base=bus_base)
 
 
 def ingest_folder(spark: SparkSession, folder: str) -> StreamPaths:
-    """Deliver a folder's messages and run the ingest to completion."""
-    paths = stream_paths(work_dir(spark, "stream"))
-    deliver(tables.messages(spark, folder), paths.bus)
+    """Run the ingest over a folder's message table to completion.
+
+    The table file itself is the stream source: a file source needs a
+    folder or a glob, and the one-character class matches exactly the
+    table's file.
+    """
+    folder = folder.rstrip("/")
+    paths = stream_paths(work_dir(spark, "stream"), bus=f"{folder}/txn_messages.parque[t]",
+                         bus_base=folder)
     for q in run_ingest(spark, paths):
         q.awaitTermination()
     return paths
