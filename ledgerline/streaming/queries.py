@@ -2,8 +2,8 @@
 
 The streaming ingest reads the folder's message table as its source and
 runs until every message is processed; the queries return what the ingest
-wrote.  The batch-only views (parse, late events,
-window copies) apply the same rules to the whole table.
+wrote.  The batch-only views (parse, late events, window copies) apply the
+same rules to the whole table.
 """
 
 from __future__ import annotations
