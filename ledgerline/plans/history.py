@@ -247,9 +247,6 @@ def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
     txns = tables.transactions(spark, folder)
     days = load_days(customers, accounts, txns)
     last = last_load_day(days)
-    w_c = Window.partitionBy("customer_id").orderBy("as_of")
-    running = w_c.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     grid = expand_to_loads(states_by_load(customers, ["customer_id"]), "customer_id", days, last)
     grid = grid.select("customer_id", "as_of",
                        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
@@ -286,25 +283,27 @@ def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
                .join(F.broadcast(days.withColumnRenamed("load_date", "as_of")), "as_of")
                .groupBy("customer_id", "as_of").agg(F.max("ts").alias("f_ts")))
 
-    keyed = (grid.withColumn("_grid", F.lit(True))
-             .unionByName(deltas, allowMissingColumns=True)
-             .unionByName(lasting, allowMissingColumns=True)
-             .unionByName(passing, allowMissingColumns=True)
-             .groupBy("customer_id", "as_of")
-             .agg(F.max("_grid").alias("_grid"),
-                  F.max(F.struct("full_name", "kyc_status")).alias("_c"),
-                  F.sum("d_n").alias("d_n"), F.sum("d_bal").alias("d_bal"),
-                  F.sum("d_nn").alias("d_nn"), F.max("p_ts").alias("p_ts"),
-                  F.max("f_ts").alias("f_ts")))
-    totals = (keyed
-              .withColumn("n", F.sum(F.coalesce("d_n", F.lit(0))).over(running))
-              .withColumn("bal", F.sum(F.coalesce("d_bal", zero)).over(running))
-              .withColumn("nn", F.sum(F.coalesce("d_nn", F.lit(0))).over(running))
-              .withColumn("p_ts", F.max("p_ts").over(running))
+    # One window per customer over its days: grid rows and the sparse delta
+    # and activity rows of the same day are peers of a RANGE frame, so the
+    # running totals at a grid row include that day's changes.  Every input
+    # is at most one row per (customer, day), so a customer's partition is
+    # bounded by a few times the number of load days.
+    events = (grid.withColumn("_grid", F.lit(True))
+              .unionByName(deltas, allowMissingColumns=True)
+              .unionByName(lasting, allowMissingColumns=True)
+              .unionByName(passing, allowMissingColumns=True))
+    by_day = Window.partitionBy("customer_id").orderBy("as_of")
+    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
+    totals = (events
+              .withColumn("n", F.sum(F.coalesce("d_n", F.lit(0))).over(so_far))
+              .withColumn("bal", F.sum(F.coalesce("d_bal", zero)).over(so_far))
+              .withColumn("nn", F.sum(F.coalesce("d_nn", F.lit(0))).over(so_far))
+              .withColumn("p_ts", F.max("p_ts").over(so_far))
+              .withColumn("f_ts", F.max("f_ts").over(same_day))
               .filter(F.col("_grid")))
     return totals.select(
-        F.col("as_of").alias("snapshot_date"), "customer_id",
-        F.col("_c.full_name").alias("full_name"), F.col("_c.kyc_status").alias("kyc_status"),
+        F.col("as_of").alias("snapshot_date"), "customer_id", "full_name", "kyc_status",
         F.col("n").cast("bigint").alias("total_accounts"),
         F.when(F.col("nn") > 0, F.col("bal")).cast("decimal(38,9)").alias("total_balance"),
         F.greatest("p_ts", "f_ts").alias("last_transaction_ts"))
