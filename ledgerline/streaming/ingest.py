@@ -103,9 +103,11 @@ def _write_batch(spark: SparkSession, paths: StreamPaths):
         batch = batch.persist()
         rows = None
         try:
+            # The batch's first publish time and its event days (a calendar-
+            # bounded set) come from the cached batch, not from the dedup.
+            facts = batch.agg(F.min("publish_ts").alias("first"),
+                              F.collect_set(utc_date("event_ts")).alias("days")).first()
             kept = first_copies(batch).withColumn(layout.partition, utc_date("event_ts"))
-            facts = kept.agg(F.min("publish_ts").alias("first"),
-                             F.collect_set(layout.partition).alias("days")).first()
             earlier = _earlier_keys(spark, paths.bronze, batch_id, sorted(facts["days"] or []),
                                     facts["first"])
             if earlier is not None:
