@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.functions.money import to_money
 from ledgerline.functions.rows import differs_null_safe
-from ledgerline.functions.times import lit_date
+from ledgerline.functions.times import lit_date, load_time
 from ledgerline.operators.asof import asof_join
 from ledgerline.operators.history import next_load_days, versions_by_fold
 from ledgerline.operators.latest import earliest_per_key, latest_per_key
@@ -116,19 +116,29 @@ def fact_account_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact transaction with the account version in effect at its time."""
     fact = silver.fact_transactions(spark, folder).select(
         "transaction_id", "account_id", "transaction_ts")
-    dim = silver.dim_account_history(spark, folder).select(
+    accounts = tables.accounts(spark, folder)
+    dim = silver.account_history(accounts).select(
         "account_id", "effective_start_ts", "effective_end_ts",
         F.col("status").alias("status_then"), F.col("customer_id").alias("owner_then"))
     return asof_join(fact, dim, "account_id", "transaction_ts", "effective_start_ts",
-                     "effective_end_ts", ["status_then", "owner_then"])
+                     "effective_end_ts", ["status_then", "owner_then"],
+                     horizon=_last_version_start(accounts))
 
 
 def fact_customer_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact transaction with the customer version in effect at its time."""
     fact = silver.fact_transactions(spark, folder).select(
         "transaction_id", "customer_id", "transaction_ts")
-    dim = silver.dim_customer_history(spark, folder).select(
+    customers = tables.customers(spark, folder)
+    dim = silver.customer_history(customers).select(
         "customer_id", "effective_start_ts", "effective_end_ts",
         F.col("kyc_status").alias("kyc_status_then"))
     return asof_join(fact, dim, "customer_id", "transaction_ts", "effective_start_ts",
-                     "effective_end_ts", ["kyc_status_then"])
+                     "effective_end_ts", ["kyc_status_then"],
+                     horizon=_last_version_start(customers))
+
+
+def _last_version_start(changes: DataFrame) -> F.Column:
+    """No dimension version starts after the last landing day's 10:00 load
+    (one aggregate over a single column)."""
+    return load_time(F.lit(changes.agg(F.max("ingestion_date")).first()[0]))
