@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit hashes, found with numpy.
 
 A word is a longest run of bytes other than space and ``\\t\\n\\v\\f\\r``; the
-letters A-Z are lower-cased before hashing.  Columns are worked through in
+letters A-Z are lower-cased before hashing, unless asked otherwise.  Columns are worked through in
 slices of a few MB cut at any byte, so a single very long text, even one without
 any white space, costs no more scratch memory than many short ones.
 """
@@ -27,15 +27,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _byte_values() -> np.ndarray:
-    """A fixed random 64-bit value per byte; A-Z share those of a-z, white space has none."""
-    values = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-    values[65:91] = values[97:123]
-    values[SPACE] = 0
-    return values
-
-
-_VALUES = _byte_values()
+#: A fixed random 64-bit value per byte; white space has none, and with letters folded A-Z have those of a-z.
+_EXACT = np.random.Generator(np.random.PCG64(21)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT[SPACE] = 0
+_FOLDED = _EXACT.copy()
+_FOLDED[65:91] = _FOLDED[97:123]
 _TABLES: dict[str, np.ndarray] = {}
 
 
@@ -74,8 +70,9 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Hash every word of the rows that ``offsets`` cuts out of ``data``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
+    """Hash every word of the rows that ``offsets`` cuts out of ``data``; ``fold`` lower-cases A-Z."""
+    values = _FOLDED if fold else _EXACT
     up, down = _tables()
     n = len(data)
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -90,7 +87,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
         here = first[np.searchsorted(first, lo):np.searchsorted(first, lo + len(part))] - lo
         begins[here] = solid[here]
         at = np.flatnonzero(begins)
-        terms = _VALUES[part]
+        terms = values[part]
         terms *= up[:len(part)]
         head = int(at[0]) if len(at) else len(part)
         if head and solid[0] and open_at >= 0:
