@@ -8,6 +8,8 @@ instead of a demand that it pass all rules.
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,26 +25,32 @@ INSULTS = ("clown dimwit disgusting dumb freak garbage idiot imbecile jerk loser
            "scum stupid trash ugly vermin worthless").split()
 BLANKS = " \t\n\v\f\r"
 
-#: What a rule votes: bad (-1) where the second condition holds, else good (1) where the first does,
-#: else nothing.  A kind of junk shows in one or two counts only, so that the others look fine says
+#: What a rule votes: bad (-1) where the second condition on the counts holds, else good (1) where the
+#: first does, else nothing.  A kind of junk shows in one or two counts only, so that the others look fine says
 #: little: most rules about form abstain unless they find fault, and two vote for ordinary prose.
 RULES = {
     "form": {
-        "symbols": ("false", "n_symbols > 0.04 * word_chars"),
-        "capitals": ("false", "n_capitals > 0.4 * word_chars"),
-        "marks": ("false", "n_marks > 0.8 * n_words"),
-        "passages": ("false", "n_repeat_words > 0.3 * n_words"),
-        "lines": ("false", "n_dup_lines > 2 and n_dup_lines > 0.3 * n_lines"),
-        "variety": ("false", "n_words > 20 and n_words < 2000 and n_distinct < 0.15 * n_words"),
-        "clean_marks": ("n_symbols < 0.02 * word_chars and n_marks < 0.5 * n_words", "n_symbols + n_marks > 0.15 * word_chars"),
-        "prose": ("n_words >= 20 and n_symbols < 0.03 * word_chars and n_capitals < 0.25 * word_chars", "n_words < 5"),
+        "symbols": (None, lambda c: c.n_symbols > 0.04 * c.word_chars),
+        "capitals": (None, lambda c: c.n_capitals > 0.4 * c.word_chars),
+        "marks": (None, lambda c: c.n_marks > 0.8 * c.n_words),
+        "passages": (None, lambda c: c.n_repeat_words > 0.3 * c.n_words),
+        "lines": (None, lambda c: (c.n_dup_lines > 2) & (c.n_dup_lines > 0.3 * c.n_lines)),
+        "variety": (None, lambda c: (c.n_words > 20) & (c.n_words < 2000) & (c.n_distinct < 0.15 * c.n_words)),
+        "clean_marks": (lambda c: (c.n_symbols < 0.02 * c.word_chars) & (c.n_marks < 0.5 * c.n_words),
+                        lambda c: c.n_symbols + c.n_marks > 0.15 * c.word_chars),
+        "prose": (lambda c: (c.n_words >= 20) & (c.n_symbols < 0.03 * c.word_chars) & (c.n_capitals < 0.25 * c.word_chars),
+                  lambda c: c.n_words < 5),
     },
     "civility": {
-        "any_insult": ("n_insults < 2", "n_insults > 2"),
-        "insult_rate": ("n_insults < 0.002 * n_words or n_insults < 2", "n_insults > 0.005 * n_words and n_insults > 1"),
-        "insult_kinds": ("n_insult_kinds < 2", "n_insult_kinds > 2"),
+        "any_insult": (lambda c: c.n_insults < 2, lambda c: c.n_insults > 2),
+        "insult_rate": (lambda c: (c.n_insults < 0.002 * c.n_words) | (c.n_insults < 2),
+                        lambda c: (c.n_insults > 0.005 * c.n_words) & (c.n_insults > 1)),
+        "insult_kinds": (lambda c: c.n_insult_kinds < 2, lambda c: c.n_insult_kinds > 2),
     },
 }
+NAMES = [name for rules in RULES.values() for name in rules]
+#: Texts that are too short or mostly repeat themselves are dropped without a vote.
+LEAST_WORDS, MOST_REPEATED = 20, 30         # words, percent of words
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks",
          "n_lines", "n_distinct", "n_insults", "n_insult_kinds")
@@ -87,7 +95,7 @@ def _distinct(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount((keys[np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 63)))] >> np.uint64(40)).astype(np.int64), minlength=rows)
 
 
-def measure(column: pa.Array, insults: np.ndarray = _INSULT_HASHES) -> pa.Array:
+def measure(column: pa.Array, insults: np.ndarray = _INSULT_HASHES) -> dict[str, np.ndarray]:
     """The counts of STATS for each text; a null text has no words and no lines."""
     data, offsets = text_bytes(column)
     exact = find_words(data, offsets, fold=False)
@@ -110,7 +118,7 @@ def measure(column: pa.Array, insults: np.ndarray = _INSULT_HASHES) -> pa.Array:
         lines.append(len(found))
         repeats.append(len(found) - len(set(found)))
     out |= {"n_lines": np.array(lines, np.int64), "n_dup_lines": np.array(repeats, np.int64)}
-    return pa.StructArray.from_arrays([pa.array(out[k].astype(np.int64)) for k in STATS], STATS)
+    return {k: out[k].astype(np.int64) for k in STATS}
 
 
 def insult_words(labelled: DataFrame, text: str, insulting: str, sample: int = 20_000) -> np.ndarray:
@@ -140,12 +148,25 @@ def insult_words(labelled: DataFrame, text: str, insulting: str, sample: int = 2
     return np.union1d(_INSULT_HASHES, np.array([r.word for r in found.collect()], np.int64).view(np.uint64))
 
 
-def text_stats(text: str, insults: np.ndarray = _INSULT_HASHES) -> Column:
-    """A struct column with the counts of STATS."""
-    def stats(column: pa.Array) -> pa.Array:
-        return measure(column, insults)
+def verdicts(text: str, insults: np.ndarray, models: dict[str, tuple[float, np.ndarray]] | None = None) -> Column:
+    """A struct column: STATS, the vote of each rule, and with fitted ``models`` the judgement."""
+    def look(column: pa.Array) -> pa.Array:
+        counts = measure(column, insults)
+        seen, good = SimpleNamespace(**counts), np.ones(len(column))
+        out = dict(counts)
+        for aspect, rules in RULES.items():
+            for name, (fine, bad) in rules.items():
+                out[name] = np.where(bad(seen), -1, fine(seen) if fine else 0).astype(np.int64)
+            if models:
+                start, weights = models[aspect]
+                good /= 1 + np.exp(-start - sum(w[out[name] + 1] for name, w in zip(rules, weights)))
+        out["good"] = good
+        out["base_failed"] = (seen.n_words < LEAST_WORDS) | (100 * seen.n_repeat_words > MOST_REPEATED * seen.n_words)
+        out["kept"] = ~out["base_failed"] & (good >= 0.5)
+        return pa.StructArray.from_arrays([pa.array(v) for v in out.values()], list(out))
 
-    return F.arrow_udf(stats, "struct<" + ", ".join(f"{k}: bigint" for k in STATS) + ">")(F.col(text).cast("string"))
+    fields = [f"{k} long" for k in (*STATS, *NAMES)] + ["good double", "base_failed boolean", "kept boolean"]
+    return F.arrow_udf(look, ", ".join(fields))(F.col(text).cast("string"))
 
 
 def fit(patterns: np.ndarray, weights: np.ndarray, rounds: int = 100) -> tuple[float, np.ndarray]:
@@ -170,30 +191,14 @@ def fit(patterns: np.ndarray, weights: np.ndarray, rounds: int = 100) -> tuple[f
 
 
 def judge(texts: DataFrame, text: str, out: str = "verdict", insults: np.ndarray = _INSULT_HASHES) -> DataFrame:
-    """Add a struct column ``out``: the counts of STATS, each rule's vote and ``good``.
+    """Add a struct column ``out``: STATS, each rule's vote, ``good``, ``base_failed`` and ``kept``.
 
-    ``good`` is the probability that the text is good in every aspect of RULES.  The votes
-    of all texts are counted by pattern, of which there are at most 3 to the number of
-    rules, so the model is fitted on a table of bounded size.  All rows and columns are
-    kept (null texts count as empty, so they are bad); a column that is already named ``out`` is replaced.
+    ``good`` is the probability that the text is good in every aspect of RULES; ``kept`` asks for
+    one half, and that the text isn't too short or repetitive.  The votes of all texts are
+    counted by pattern, of which there are at most 3 to the number of rules, so the models
+    are fitted on a table of bounded size.  All rows and columns are kept (null texts count
+    as empty, so they are bad); a column that is already named ``out`` is replaced.
     """
-    measured = texts.withColumn(out, text_stats(text, insults))
-    for rules in RULES.values():
-        for name, (for_good, for_bad) in rules.items():
-            condition = lambda sql: F.expr(_within(sql, out))
-            measured = measured.withColumn(out, F.col(out).withField(name, F.when(condition(for_bad), -1).when(condition(for_good), 1).otherwise(0)))
-    names = [n for rules in RULES.values() for n in rules]
-    counted = measured.groupBy(*(F.col(out)[n].alias(n) for n in names)).count().toPandas()
-    good = F.lit(1.0)
-    for rules in RULES.values():
-        odds, weights = fit(counted[list(rules)].to_numpy(), counted["count"].to_numpy())
-        for name, (bad, none, fine) in zip(rules, weights.tolist()):
-            vote = F.col(out)[name]
-            odds = F.when(vote < 0, bad).when(vote > 0, fine).otherwise(none) + odds
-        good *= 1 / (1 + F.exp(-odds))
-    return measured.withColumn(out, F.col(out).withField("good", good))
-
-
-def _within(sql: str, struct: str) -> str:
-    """Point the names of counts in a rule's condition at the fields of a struct column."""
-    return " ".join(f"`{struct}`.{word}" if word in STATS else word for word in sql.split(" "))
+    votes = texts.select(verdicts(text, insults).alias("v")).groupBy(*(F.col("v")[n].alias(n) for n in NAMES)).count().toPandas()
+    models = {aspect: fit(votes[list(rules)].to_numpy(np.int64), votes["count"].to_numpy(float)) for aspect, rules in RULES.items()}
+    return texts.withColumn(out, verdicts(text, insults, models))
