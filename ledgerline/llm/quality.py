@@ -36,7 +36,7 @@ RULES = {
         "passages": (None, lambda c: c.n_repeat_words > 0.3 * c.n_words),
         "lines": (None, lambda c: (c.n_dup_lines > 2) & (c.n_dup_lines > 0.3 * c.n_lines)),
         "variety": (None, lambda c: (c.n_words > 20) & (c.n_words < 2000) & (c.n_distinct < 0.15 * c.n_words)),
-        "clean_marks": (lambda c: (c.n_symbols < 0.02 * c.word_chars) & (c.n_marks < 0.5 * c.n_words),
+        "clean_marks": (lambda c: (c.n_symbols < 0.02 * c.word_chars) & (c.n_marks < 0.5 * c.n_words) & (c.n_capitals < 0.3 * c.word_chars),
                         lambda c: c.n_symbols + c.n_marks > 0.15 * c.word_chars),
         "prose": (lambda c: (c.n_words >= 20) & (c.n_symbols < 0.03 * c.word_chars) & (c.n_capitals < 0.25 * c.word_chars),
                   lambda c: c.n_words < 5),
