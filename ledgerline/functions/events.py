@@ -66,10 +66,16 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     staged = (messages
               .withColumn("_utf8", F.is_valid_utf8(text))
               .withColumn("_text", F.when(F.col("_utf8"), text)))
-    trimmed = F.trim(F.col("_text"))
-    parsed = F.when(trimmed.startswith("{") & trimmed.endswith("}"),
-                    F.try_parse_json(F.col("_text")))
-    staged = staged.withColumn("_s", F.try_variant_get(parsed, "$", _KEYS_STRUCT))
+    # The parser ignores what follows a JSON value.  So the payload is parsed as the first
+    # of two elements, the second being its own hash: anything that ends the list early or
+    # adds to it, such as a second object, keeps the hash from being the last element.
+    proof = F.sha2(F.col("_text"), 256)
+    staged = staged.withColumn("_p", F.when(
+        F.btrim(F.col("_text"), F.lit(" \t\r\n")).startswith("{"),
+        F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"'), proof, F.lit('"]')))))
+    alone = ((F.try_variant_get("_p", "$[1]", "string") == proof)
+             & F.try_variant_get("_p", "$[2]", "variant").isNull())
+    staged = staged.withColumn("_s", F.when(alone, F.try_variant_get("_p", "$[0]", _KEYS_STRUCT)))
 
     def field(key: str) -> Column:
         return F.col(f"_s.{key}")
@@ -94,7 +100,8 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     checks.append((F.col("_ts").isNull(), "event_ts is not ISO-8601 date-time text"))
     for key in INTEGER_KEYS:
         checks.append((~kind(key).isin("BIGINT", "VOID"), f"{key} is not an integer"))
-    checks.append(((kind("amount") != "VOID") & F.col("_amount").isNull(),
+    checks.append(((kind("amount") == "BOOLEAN")
+                   | (kind("amount") != "VOID") & F.col("_amount").isNull(),
                    "amount is neither a number nor numeric text"))
     for key in TEXT_KEYS:
         checks.append((~kind(key).isin("STRING", "VOID"), f"{key} is not text"))
@@ -135,15 +142,13 @@ LATENESS_MICROS = 300_000_000
 def window_start(event_ts: Column | str) -> Column:
     """Start of the UTC minute holding the event."""
     c = F.col(event_ts) if isinstance(event_ts, str) else event_ts
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / MINUTE_MICROS).cast("long")
-                              * MINUTE_MICROS)
+    return F.timestamp_micros(F.unix_micros(c) - F.pmod(F.unix_micros(c), F.lit(MINUTE_MICROS)))
 
 
 def window_end(event_ts: Column | str) -> Column:
     """End (exclusive) of the UTC minute holding the event."""
     c = F.col(event_ts) if isinstance(event_ts, str) else event_ts
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / MINUTE_MICROS).cast("long")
-                              * MINUTE_MICROS + MINUTE_MICROS)
+    return F.timestamp_micros(F.unix_micros(window_start(c)) + MINUTE_MICROS)
 
 
 def lateness_micros(publish_ts: Column | str, event_ts: Column | str) -> Column:

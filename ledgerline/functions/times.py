@@ -24,7 +24,10 @@ def col_(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar day (UTC) of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / MICROS_PER_DAY).cast("int"))
+    micros = F.unix_micros(col_(ts))
+    start = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    # Whole numbers throughout: a double can't hold the microseconds of far years.
+    return F.date_from_unix_date(F.call_function("div", start, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def load_time(day: Column | str) -> Column:

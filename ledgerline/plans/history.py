@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.functions.events import is_late
 from ledgerline.functions.money import to_money
-from ledgerline.functions.times import load_time, open_end, utc_date
+from ledgerline.functions.times import lit_date, load_time, open_end, utc_date
 from ledgerline.operators.asof import asof_join
 from ledgerline.operators.latest import states_by_load
 from ledgerline.sources import tables
@@ -59,10 +59,15 @@ def account_balance_history(spark: SparkSession, folder: str) -> DataFrame:
                       to_money("balance").alias("balance"))
 
 
+# What happened earlier counts as of this day, so events from before the first
+# load belong to the first load.
+EPOCH = "1970-01-01"
+
+
 def _first_load_on_or_after(days: DataFrame) -> DataFrame:
-    """Map every calendar day of the load span to the first load day on or
-    after it (a calendar-bounded table)."""
-    span = days.agg(F.min("load_date").alias("lo"), F.max("load_date").alias("hi"))
+    """Map every calendar day from EPOCH to the last load day to the first load
+    day on or after it (a calendar-bounded table)."""
+    span = days.agg(F.least(F.min("load_date"), lit_date(EPOCH)).alias("lo"), F.max("load_date").alias("hi"))
     cal = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     marked = cal.join(days.withColumn("day", F.col("load_date")), "day", "left")
     w = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -107,8 +112,8 @@ def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
     kept = first_copies(events).groupBy("transaction_id").agg(
         F.min("publish_ts").alias("first_publish"))
     pub_day = utc_date("first_publish")
-    after = F.when(F.col("first_publish") < load_time(pub_day), pub_day).otherwise(
-        F.date_add(pub_day, 1))
+    after = F.greatest(lit_date(EPOCH), F.when(F.col("first_publish") < load_time(pub_day), pub_day)
+                       .otherwise(F.date_add(pub_day, 1)))
     stream = (kept.withColumn("day", after)
               .join(F.broadcast(_first_load_on_or_after(days)), "day", "inner")
               .select("transaction_id", F.col("load").alias("stream_first")))
@@ -138,7 +143,7 @@ def _activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
     (the instant's day before 10:00, else the next day) mapped to the first
     load day on or after it."""
     d = utc_date(ts_col)
-    day = F.when(F.col(ts_col) < load_time(d), d).otherwise(F.date_add(d, 1))
+    day = F.greatest(lit_date(EPOCH), F.when(F.col(ts_col) < load_time(d), d).otherwise(F.date_add(d, 1)))
     return day, F.broadcast(_first_load_on_or_after(days))
 
 

@@ -111,7 +111,9 @@ def _write_batch(spark: SparkSession, paths: StreamPaths):
             earlier = _earlier_keys(spark, paths.bronze, batch_id, sorted(facts["days"] or []),
                                     facts["first"])
             if earlier is not None:
-                kept = kept.join(earlier, ["event_id", "window_start"], "left_anti")
+                # Null-safe: events without an id repeat across batches too.
+                kept = kept.join(earlier, kept.event_id.eqNullSafe(earlier.event_id)
+                                 & (kept.window_start == earlier.window_start), "left_anti")
             rows = kept.select(*BRONZE_FIELDS, F.current_timestamp().alias("ingest_ts"),
                                layout.partition, F.lit(batch_id).cast("long").alias("batch_id"))
             rows = rows.persist()
