@@ -15,6 +15,7 @@ from ledgerline.llm import chat, languages, leaks, lines, mixing, neardup, quali
 
 TOKEN_LIMIT = 1024
 SHARDS = 40
+LABELLED = 20_000           # labelled documents that a classifier learns from, about
 #: Shares of the languages in a mixed corpus; poor and toxic texts have none.
 MIX = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
@@ -33,8 +34,17 @@ def corpus_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_texts(_documents(spark, folder), "doc_id", "text", _remainder(10) == 0)
 
 
-def labelled_texts(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    return documents.select("doc_id", "text", "lang").join(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality", "toxic"), "doc_id")
+def labelled_texts(spark: SparkSession, documents: DataFrame, folder: str, sample: int = LABELLED) -> DataFrame:
+    """About ``sample`` labelled documents to learn from, or all if there are fewer.
+
+    Labels are chosen by the hash of the id before texts are read, so texts need no shuffle.
+    Of repeated labels the worst counts.
+    """
+    labels = (spark.read.parquet(f"{folder}/labels.parquet").join(documents.select("doc_id"), "doc_id", "left_semi")
+              .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")))
+    share = int((1 << 30) * min(1.0, sample / max(labels.count(), 1)))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
+    return documents.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
 
 
 def judged(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
