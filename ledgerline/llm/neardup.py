@@ -7,12 +7,13 @@
 3. A task follows links from text to text.  The next text is compared only with those not
    reached yet, and among them only with those that its signature makes likely: the bit
    count, corrected for chance agreement, estimates the similarity.  Whole shingle sets
-   decide.  The task passes on one link for each text reached, which keeps all connections.
+   decide.  The task links each text reached to the first, which keeps all connections.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,9 +73,21 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lo = hi
 
 
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text in the last column by its shingles, once for each class in a partition."""
+    seen = set()
+    for batch in batches:
+        fresh = [i for i, c in enumerate(batch.column(0).to_pylist()) if not (c in seen or seen.add(c))]
+        batch = batch.take(pa.array(fresh, pa.int64()))
+        found = words_of(batch.column(batch.num_columns - 1))
+        sets = pa.array([shingles(found.hashes[a:b]).tobytes() for a, b in zip(found.bounds, found.bounds[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], [*batch.schema.names[:-1], "set"])
+
+
 def _links(table: pa.Table, percent: int) -> pa.Table:
-    """A spanning forest of the links among the texts of one task, as pairs of classes."""
-    classes = table["class"].to_numpy()
+    """The linked texts of one task as pairs (a, b) of classes; b is the least that links lead to."""
+    classes, first = np.unique(table["class"].to_numpy(), return_index=True)
+    table = table.take(pa.array(first))
     sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["set"]]
     sizes = np.array([len(x) for x in sets])
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
@@ -84,7 +97,8 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     left, queue, links = np.arange(len(sets)), [], []
     while len(left):
         if not queue:
-            queue.append(left[0])
+            root = left[0]                    # the least class, as they are in order
+            queue.append(root)
             left = left[1:]
         own = queue.pop()
         apart = bits[left] ^ bits[own]
@@ -99,7 +113,7 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
         marked[sets[own]] = False
         linked = 100 * both >= percent * (sizes[other] + sizes[own] - both)
         queue += other[linked].tolist()
-        links += [(classes[own], classes[i]) for i in other[linked]]
+        links += [(classes[i], classes[root]) for i in other[linked]]
         left = np.delete(left, near[linked])
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
@@ -112,20 +126,24 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     """
     spark = edges.sparkSession
     both = lambda e: e.select(F.col("a").alias("u"), F.col("b").alias("v")).union(e.select("b", "a"))
-    before, rounds = None, 0
-    while True:
+
+    def store(edges: DataFrame, number: int) -> tuple[DataFrame, tuple]:
+        edges.write.parquet(f"{folder}-{number}")
+        edges = spark.read.parquet(f"{folder}-{number}")
+        return edges, tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    edges, before = store(edges, 0)           # a round reads them more than once
+    for number in itertools.count(1):
         near = both(edges)
         least = near.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         edges = near.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
         near = edges.where("a > b").distinct()
         least = near.groupBy("a").agg(F.min("b").alias("m"))
         edges = near.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m")).where("a > b").distinct()
-        edges.write.parquet(f"{folder}-{rounds}")
-        edges = spark.read.parquet(f"{folder}-{rounds}")
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        edges, state = store(edges, number)
         if state == before:
             return edges.select(F.col("a").alias("class"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-        before, rounds = state, rounds + 1
+        before = state
 
 
 def group_near_duplicates(texts: DataFrame, row_id: str, text: str, percent: int = 85) -> DataFrame:
@@ -157,12 +175,9 @@ def group_near_duplicates(texts: DataFrame, row_id: str, text: str, percent: int
     dealt = (sized.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
              .select("class", "family", "bits", "blocks", "block", F.col("row.id").alias("_id"), F.col("row.text_hash").alias("_hash")))
 
-    def whole(column: pa.Array) -> pa.Array:
-        found = words_of(column)
-        return pa.array([shingles(found.hashes[a:b]).tobytes() for a, b in zip(found.bounds, found.bounds[1:])], pa.binary())
-
     sets = (rows.join(dealt, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
-            .dropDuplicates(["class"]).withColumn("set", F.arrow_udf(whole, "binary")("text")))
+            .select("class", "family", "bits", "blocks", "block", "text")
+            .mapInArrow(_sets, "class long, family long, bits array<bigint>, blocks int, block int, set binary"))
     # A block meets itself and every other block of its family once.
     tasks = sets.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "family", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "class", "bits", "set")
