@@ -8,6 +8,7 @@ instead of a demand that it pass all rules.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -95,8 +96,25 @@ def _distinct(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount((keys[np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 63)))] >> np.uint64(40)).astype(np.int64), minlength=rows)
 
 
+def _parts(column: pa.Array, limit: int = 2_000_000) -> Iterator[slice]:
+    """Cut texts into runs of up to ``limit`` bytes, as each byte takes many more to look at.
+
+    A longer text is a run of its own; without texts there is one empty run."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lo = 0
+    while lo < len(column) or lo == 0:
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + limit, "right")))
+        yield slice(lo, hi)
+        lo = hi
+
+
 def measure(column: pa.Array, insults: np.ndarray = _INSULT_HASHES) -> dict[str, np.ndarray]:
     """The counts of STATS for each text; a null text has no words and no lines."""
+    found = [_measure(column[part], insults) for part in _parts(column)]
+    return {k: np.concatenate([f[k] for f in found]) for k in STATS}
+
+
+def _measure(column: pa.Array, insults: np.ndarray) -> dict[str, np.ndarray]:
     data, offsets = text_bytes(column)
     exact = find_words(data, offsets, fold=False)
     out = {"n_words": np.diff(exact.bounds)}
@@ -129,7 +147,7 @@ def insult_words(labelled: DataFrame, text: str, insulting: str, sample: int = 2
     the others; at most 5,000 are kept.  Null texts and null labels are left out.
     """
     def distinct(batches):
-        for batch in batches:
+        for batch in (b[part] for b in batches for part in _parts(b.column(0))):
             found = find_words(*text_bytes(batch.column(0)))
             bad = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(found.bounds))
             row = np.repeat(np.arange(len(batch)), np.diff(found.bounds))
