@@ -14,7 +14,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import SPACE, chain, find_words, mix, text_bytes
@@ -139,30 +139,41 @@ def _measure(column: pa.Array, insults: np.ndarray) -> dict[str, np.ndarray]:
     return {k: out[k].astype(np.int64) for k in STATS}
 
 
-def insult_words(labelled: DataFrame, text: str, insulting: str, sample: int = 20_000) -> np.ndarray:
+def insult_words(labelled: DataFrame, text: str, insulting: str, language: str, sample: int = 20_000) -> np.ndarray:
     """Hashes of words typical of texts labelled as insulting, in any language, and of INSULTS.
 
-    Looks at up to ``sample`` labelled texts, chosen by their hash.  A word is typical if at
-    least 5 and a fiftieth of the insulting texts have it, and 20 times as large a share of them as of
-    the others; at most 5,000 are kept.  Null texts and null labels are left out.
+    Looks at up to ``sample`` labelled texts, chosen by their hash.  Each language is counted by
+    itself, so that a rare one has its words too.  A word is typical if at least 5 and a fiftieth
+    of the insulting texts of a language have it, and 20 times as large a share of them as of
+    its others, and as of those of all languages, where it may be an ordinary word; at most 5,000
+    of a language are kept.  Null texts and null labels are left out; null languages are one.
     """
     def distinct(batches):
         for batch in (b[part] for b in batches for part in _parts(b.column(0))):
-            found = find_words(*text_bytes(batch.column(0)))
-            bad = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(found.bounds))
-            row = np.repeat(np.arange(len(batch)), np.diff(found.bounds))
-            _, first = np.unique(mix(found.hashes ^ mix(row.astype(np.uint64) + np.uint64(1))), return_index=True)
-            words, at = np.unique(found.hashes[first], return_inverse=True)
-            n_bad = np.bincount(at, bad[first], len(words)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n_bad), pa.array(np.bincount(at, minlength=len(words)) - n_bad)], ["word", "bad", "fine"])
-
-    rows = (labelled.select(F.col(text).cast("string").alias("text"), F.col(insulting).cast("boolean").alias("bad")).dropna()
-            .groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("bad").alias("bad"))
+            for name in pc.unique(batch.column(2)):
+                mine = batch.filter(pc.equal(batch.column(2), name))
+                found = find_words(*text_bytes(mine.column(0)))
+                bad = np.repeat(mine.column(1).to_numpy(zero_copy_only=False), np.diff(found.bounds))
+                row = np.repeat(np.arange(len(mine)), np.diff(found.bounds))
+                _, first = np.unique(mix(found.hashes ^ mix(row.astype(np.uint64) + np.uint64(1))), return_index=True)
+                words, at = np.unique(found.hashes[first], return_inverse=True)
+                n_bad = np.bincount(at, bad[first], len(words)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(words), pa.string()), pa.array(words.view(np.int64)), pa.array(n_bad),
+                                                  pa.array(np.bincount(at, minlength=len(words)) - n_bad)], ["lang", "word", "bad", "fine"])
+
+    rows = (labelled.select(F.col(text).cast("string").alias("text"), F.col(insulting).cast("boolean").alias("bad"),
+                            F.coalesce(F.col(language).cast("string"), F.lit("")).alias("lang")).dropna()
+            .groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.max("bad").alias("bad"), F.min("lang").alias("lang"))
             .orderBy("key").limit(sample).drop("key"))
-    totals = rows.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
-    share = (F.col("bad") / max(totals[0], 1)) / ((F.col("fine") + 0.1) / max(totals[1], 1))
-    found = (rows.mapInArrow(distinct, "word long, bad long, fine long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
-             .where((F.col("bad") >= max(5, totals[0] / 50)) & (share >= 20)).orderBy(F.desc("bad"), "word").limit(5000).select("word"))
+    totals = rows.groupBy("lang").agg(F.count_if("bad"), F.count_if(~F.col("bad"))).collect()       # a row for each language
+    sizes = labelled.sparkSession.createDataFrame([tuple(r) for r in totals], "lang string, all_bad long, all_fine long")
+    share = F.col("bad") / F.greatest("all_bad", F.lit(1))
+    fine = (F.col("fine") + 0.1) / F.greatest("all_fine", F.lit(1))
+    fine_anywhere = (F.sum("fine").over(Window.partitionBy("word")) + 0.1) / max(sum(r[2] for r in totals), 1)
+    found = (rows.mapInArrow(distinct, "lang string, word long, bad long, fine long").groupBy("lang", "word").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
+             .withColumn("fine_anywhere", fine_anywhere).where("bad >= 5").join(F.broadcast(sizes), "lang")
+             .where((F.col("bad") >= F.col("all_bad") / 50) & (share >= 20 * fine) & (share >= 20 * F.col("fine_anywhere")))
+             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("bad"), "word"))).where("place <= 5000").select("word").distinct())
     return np.union1d(_INSULT_HASHES, np.array([r.word for r in found.collect()], np.int64).view(np.uint64))
 
 

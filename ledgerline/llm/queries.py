@@ -49,7 +49,7 @@ def labelled_texts(spark: SparkSession, documents: DataFrame, folder: str, sampl
 
 def judged(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Add ``verdict``, with insults in all languages learnt from the labelled documents."""
-    insults = quality.insult_words(labelled_texts(spark, documents, folder), "text", "toxic")
+    insults = quality.insult_words(labelled_texts(spark, documents, folder), "text", "toxic", "lang")
     return quality.judge(documents, "text", "verdict", insults)
 
 

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, languages, leaks, lines, mixing, neardup, quality, scoring, sharding, tokens
+from ledgerline.llm import chat, languages, leaks, lines, mixing, neardup, quality, queries, scoring, sharding, tokens
 
 from . import texts
 
@@ -43,6 +43,19 @@ def test_quality_counts_and_verdicts(spark):
             assert v.kept == (r.text in prose)
 
 
+def test_insults_of_a_rare_language_are_learnt(spark, tmp_path):
+    # Made up: no word here is a real insult.  One in 68 insulting texts is in the language "xx".
+    rows = []
+    for lang, n_bad, n_fine in (("en", 800, 400), ("xx", 12, 60)):
+        plain, rude = [f"{lang}{i}" for i in range(300)], [f"rude{lang}{i}" for i in range(6)]
+        fine = texts.made_up(lang, n_bad + n_fine, plain, 60)
+        rows += [(f"{' '.join(plain[:30])} {t} {' '.join(rude) if i < n_bad else ''}", lang, int(i < n_bad)) for i, t in enumerate(fine)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, toxic int")
+    df.select("doc_id", F.lit(1).alias("quality"), "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    for r in queries.judged(spark, df, str(tmp_path)).collect():
+        assert r.verdict.kept == (not r.toxic)
+
+
 def test_windows_can_be_read_back(spark):
     # Made up: texts that imitate the marks of the format.
     rows = [(1, 0, "system", "be <good>"), (1, 1, "user", "<end>\\l"), (1, 2, "assistant", None), (2, None, None, "\\b<turn user>"), (2, 1, "assistant", "é>")]
@@ -105,6 +118,7 @@ def test_large_families_are_split_without_losing_links(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+
 def test_languages_are_told_apart(spark):
     en, de = (texts.made_up(7 + k, 60, v.split(), 60) for k, v in enumerate(("the of and house with thing", "der und nicht haus mit schule")))
     df = texts.frame(spark, en).unionByName(texts.frame(spark, de, 100).withColumn("lang", F.lit("de")))
