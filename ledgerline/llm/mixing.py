@@ -98,32 +98,36 @@ def fit_rates(members: DataFrame, domains: Domains, targets: dict[str, float]) -
 
     ``members`` has the fields of :func:`membership` as columns.  A domain that no target
     names gets 0.  Weights count in proportion to each other, among domains that have
-    tokens.  The total is the least for which no wanted domain has to shrink.
+    documents, however few: some words must leave the domain half its share of the labelled
+    texts, as every document has a trace of every domain.  The total is the least for which
+    no wanted domain has to shrink.
     """
     width = len(domains.names)
 
-    def totals(steps: list[np.ndarray]) -> np.ndarray:
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each domain, and its greatest share in a document with words."""
         def add(batches):
             for batch in batches:
                 shares = batch.column(1).flatten().to_numpy().reshape(len(batch), width)
-                sums = (batch.column(0).to_numpy() * _rates(shares, steps)) @ shares
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(sums)], ["domain", "tokens"])
+                tokens = batch.column(0).to_numpy()
+                sums = (tokens * _rates(shares, steps)) @ shares
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(sums), pa.array(shares[tokens > 1].max(0, initial=0.0))], ["domain", "tokens", "most"])
 
-        sums = np.zeros(width)
-        for r in members.select("tokens", "share").mapInArrow(add, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens")).collect():
-            sums[r[0]] = r[1]
-        return sums
+        sums, most = np.zeros(width), np.zeros(width)
+        for r in members.select("tokens", "share").mapInArrow(add, "domain long, tokens double, most double").groupBy("domain").agg(F.sum("tokens"), F.max("most")).collect():
+            sums[r[0]], most[r[0]] = r[1], r[2]
+        return sums, most
 
-    own = totals([])
-    wanted = np.array([targets.get(n, 0.0) for n in domains.names]) * (own > 0.001 * own.sum())
+    own, most = totals([])
+    wanted = np.array([targets.get(n, 0.0) for n in domains.names]) * (most >= np.exp(domains.prior) / 2)
     if not wanted.sum():
         return []
     wanted = wanted / wanted.sum()
     goal = wanted * max(own[wanted > 0] / wanted[wanted > 0]) * (1 + 2 * TOLERANCE)
     steps, now = [], own
     while len(steps) < STEPS and np.abs(now - goal).max() > TOLERANCE * goal.sum():
-        steps.append((now - goal) / np.maximum(own, 0.001 * own.sum()))
-        now = totals(steps)
+        steps.append(np.divide(now - goal, own, out=np.zeros(width), where=own > 0))
+        now, _ = totals(steps)
     return steps
 
 

@@ -167,3 +167,14 @@ def test_rates_reach_the_target_weights(spark):
     out = mixing.mix(df, "doc_id", "text", df, "text", "domain", {"a": 0.5, "b": 0.5}).collect()
     total = [sum(r.mix.tokens * r.mix.rate * r.mix.share[k] for r in out) for k in range(2)]
     assert len(out) == 402 and total[0] == pytest.approx(total[1], rel=0.02) and min(r.mix.copies for r in out if r.text) >= 1
+
+
+def test_a_rare_domain_reaches_its_target(spark):
+    # One text in two thousand is in b; c has labelled texts only.
+    names = {"a": "red green blue black white", "b": "one two three four five", "c": "north south east west up"}
+    rows = [(" ".join(v.split() * 8), k) for k, v in names.items() for _ in range(1999 if k == "a" else 1)]
+    labelled = spark.createDataFrame([r for r in rows for _ in range(1 if r[1] == "a" else 20)], "text string, domain string")
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, domain string").where("domain != 'c'")
+    out = mixing.mix(df, "doc_id", "text", labelled, "text", "domain", {"a": 0.8, "b": 0.15, "c": 0.05}).collect()
+    total = {k: sum(r.mix.tokens * r.mix.rate for r in out if r.domain == k) for k in "ab"}
+    assert total["b"] / sum(total.values()) == pytest.approx(0.15 / 0.95, rel=0.02) and min(r.mix.copies for r in out) >= 1
