@@ -19,8 +19,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; of repeated rows, one."""
-    groups = neardup.group_near_duplicates(docs, "doc_id", "text").where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    """One document of each group linked by four fifths of their shingles; of repeated rows, one."""
+    groups = neardup.group_near_duplicates(docs, "doc_id", "text", percent=80).where("kept").select(F.col("doc_id").alias("_id")).distinct()
     single = docs.join(groups, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("_text", F.xxhash64("text"))
     return single.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 

@@ -1,7 +1,7 @@
 """Near-duplicate texts by b-bit MinHash, confirmed on whole shingle sets.
 
-1. Each text gets MINIMA minima of hashed shingles.  Runs of ROWS minima are band keys; the
-   low two bits of each minimum are packed into a signature.  Equal texts form a *class*.
+1. Each text gets minima of hashed shingles, more of them for a lower limit.  Runs of ROWS minima
+   are band keys; the low two bits of each minimum are packed into a signature.  Equal texts form a *class*.
 2. Classes that share a band, directly or through others, form a *family*.  A large family is
    dealt into blocks, and each pair of blocks goes to a task of its own.
 3. A task follows links from text to text.  The next text is compared only with those not
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,16 @@ from ledgerline.llm.words import chain, mix, words_of
 from ledgerline.session import work_dir
 
 SHINGLE = 5
-BANDS, ROWS = 25, 5         # of texts with a similarity of 0.85, one pair in two million shares no band
-MINIMA = BANDS * ROWS
+ROWS = 5                    # minima in a band
+MISSED = 5e-7               # of texts as similar as the limit, one pair in two million shares no band
 MARGIN = 0.2                # below the limit, over five standard errors of the estimate
 BLOCK = 3_000_000           # shingles in a block of a family
-_ODD = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 62, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_count(percent: int) -> int:
+    """Bands that all but MISSED of the pairs with ``percent`` of their shingles in common share one of."""
+    apart = 1 - (percent / 100) ** ROWS
+    return max(1, math.ceil(math.log(MISSED) / math.log(apart))) if apart > 0 else 1
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -41,20 +47,21 @@ def _class(words: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _sketch(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _sketch(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and packed low bits of the minima for some sets with members."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    minima = np.stack([np.minimum.reduceat(flat * odd, starts) for odd in _ODD], 1)
+    factors = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 62, bands * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+    minima = np.stack([np.minimum.reduceat(flat * odd, starts) for odd in factors], 1)
     minima = mix(minima)
-    bands = np.stack([chain(minima[:, k:k + ROWS].ravel(), ROWS)[::ROWS] for k in range(0, MINIMA, ROWS)], 1)
-    bits = np.zeros((len(sets), 128), np.uint64)
-    bits[:, :MINIMA] = minima & np.uint64(3)
-    packed = (bits.reshape(-1, 4, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(2, dtype=np.uint64)
-    return bands + np.arange(BANDS, dtype=np.uint64), packed
+    keys = np.stack([chain(minima[:, k:k + ROWS].ravel(), ROWS)[::ROWS] for k in range(0, bands * ROWS, ROWS)], 1)
+    bits = np.zeros((len(sets), -(-bands * ROWS // 32) * 32), np.uint64)
+    bits[:, :bands * ROWS] = minima & np.uint64(3)
+    packed = (bits.reshape(len(sets), -1, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(2, dtype=np.uint64)
+    return keys + np.arange(bands, dtype=np.uint64), packed
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = words_of(batch.column(1))
         lo = 0
@@ -65,7 +72,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [i for i, s in enumerate(sets) if len(s)]
             bands, packed = [None] * len(sets), [None] * len(sets)
             if full:
-                for i, b, p in zip(full, *_sketch([sets[i] for i in full])):
+                for i, b, p in zip(full, *_sketch([sets[i] for i in full], n_bands)):
                     bands[i], packed[i] = b.view(np.int64), p.view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0)[lo:hi], pa.array([_class(t) if len(t) else None for t in texts], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
@@ -93,6 +100,7 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     _, flat = np.unique(np.concatenate(sets), return_inverse=True)
     sets = np.split(flat.astype(np.int32), np.cumsum(sizes)[:-1])
     bits = np.array(table["bits"].to_pylist(), np.int64).view(np.uint64)
+    minima = band_count(percent) * ROWS
     marked = np.zeros(flat.max() + 1, bool)
     left, queue, links = np.arange(len(sets)), [], []
     while len(left):
@@ -103,7 +111,7 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
         own = queue.pop()
         apart = bits[left] ^ bits[own]
         apart = np.bitwise_count((apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(1)
-        near = np.flatnonzero((1 - apart / MINIMA / 0.75 >= percent / 100 - MARGIN)
+        near = np.flatnonzero((1 - apart / minima / 0.75 >= percent / 100 - MARGIN)
                               & (100 * np.minimum(sizes[left], sizes[own]) >= percent * np.maximum(sizes[left], sizes[own])))
         if not len(near):
             continue
@@ -158,7 +166,7 @@ def group_near_duplicates(texts: DataFrame, row_id: str, text: str, percent: int
     folder = work_dir(spark, "near-duplicates")
     rows = texts.select(F.col(row_id).alias("id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_hash"))
     kind = rows.schema["id"].dataType.simpleString()
-    rows.mapInArrow(_signatures, f"id {kind}, class long, n_shingles long, bands array<bigint>, bits array<bigint>, text_hash long") \
+    rows.mapInArrow(lambda batches: _signatures(batches, band_count(percent)), f"id {kind}, class long, n_shingles long, bands array<bigint>, bits array<bigint>, text_hash long") \
         .write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import chat, languages, leaks, lines, mixing, neardup, quality, queries, scoring, sharding, tokens
 
 from . import texts
@@ -118,6 +119,12 @@ def test_large_families_are_split_without_losing_links(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_corpus_keeps_one_of_texts_with_four_fifths_in_common(spark, tmp_path):
+    text = [f"t{i}" for i in range(104)]                       # 100 shingles; 10 new at the end leave 90 of 110
+    rows = [" ".join(text), " ".join(text[:94] + [f"n{i}" for i in range(10)]), " ".join(text[:80] + [f"m{i}" for i in range(24)])]
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, texts.frame(spark, rows), str(tmp_path)).orderBy("doc_id").collect()] == [0, 2]
+    assert neardup.band_count(85) == 25 and (1 - 0.8 ** neardup.ROWS) ** neardup.band_count(80) < 1e-6
+
 
 def test_languages_are_told_apart(spark):
     en, de = (texts.made_up(7 + k, 60, v.split(), 60) for k, v in enumerate(("the of and house with thing", "der und nicht haus mit schule")))
