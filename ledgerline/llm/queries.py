@@ -1,7 +1,8 @@
 """Queries over whole tables of a corpus: each applies one operator and returns compact columns.
 
 All take (spark, folder) and read ``<folder>/<table>.parquet``: ``documents`` (doc_id, text,
-lang, ...), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text).
+lang, ...), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text), ``embeddings``
+(vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, languages, leaks, lines, mixing, neardup, quality, scoring, sharding, tokens
+from ledgerline.llm import (alignment, chat, languages, leaks, lines, mixing, neardup, quality, scoring, sharding, simhash,
+                            tokens, whitening)
+from ledgerline.session import work_dir
 
 TOKEN_LIMIT = 1024
 SHARDS = 40
+COMPONENTS = 8              # whitened coordinates of an embedding
 LABELLED = 20_000           # labelled documents that a classifier learns from, about
 #: Shares of the languages in a mixed corpus; poor and toxic texts have none.
 MIX = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -122,3 +126,44 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = leaks.mark_passages(documents, "doc_id", "text", spark.read.parquet(f"{folder}/benchmark.parquet"), "item_id", "text")
     return found.select("doc_id", F.size(leaks.words("text")).cast("long").alias("n_words"), "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the least id among those that it leads to."""
+    return simhash.group_by_fingerprint(_documents(spark, folder), "doc_id", "text")
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies in TOKENIZER_DIR line up in each document, and how usual their links are."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    path = work_dir(spark, "alignment")
+    alignment.align(_documents(spark, folder), "doc_id", "text", *files).withColumn("groups_sha256", digest).drop("groups").write.parquet(f"{path}/rows")
+    return alignment.rate_links(spark.read.parquet(f"{path}/rows"), path).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of each embedding, with how well they are whitened.
+
+    Entries are first scaled to whole numbers.  ``deviation`` is the squared distance of an embedding
+    from the mean, times the square of their number; ``explained`` is the share of a component in the
+    whole variance; ``identity_error`` is how far the coordinates' covariances are from 1 and 0 at most.
+    """
+    usable = whitening.usable(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding")
+    whole = usable.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000).alias("x"))
+    model = whitening.fit(whole, "x")
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], f"vec_id {whole.schema['vec_id'].dataType.simpleString()}, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    path = work_dir(spark, "whitened")
+    whitening.whiten(whole, "x", model, COMPONENTS).write.parquet(path)
+    stored, k = spark.read.parquet(path), min(COMPONENTS, len(model.variances))
+    cells = [(i, j) for i in range(k) for j in range(i + 1)]
+    covariances = stored.agg(*(F.covar_pop(F.get("whitened", F.lit(i)), F.get("whitened", F.lit(j))) for i, j in cells)).first()
+    error = max(abs(c - (i == j)) for c, (i, j) in zip(covariances, cells))
+    off = F.zip_with("x", F.lit([int(s) for s in model.sums]), lambda x, s: x * model.n - s)
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    shares = F.lit([float(v / model.total) for v in model.variances[:k]])
+    return stored.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(float(error)).alias("identity_error"))
