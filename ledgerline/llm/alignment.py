@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tokens import _byte_letters, pieces
 
 FREQUENT = 200_000          # pairs whose counts are sent to every worker
-CACHED = 200_000            # pre-tokens that a worker remembers
+CACHED = 300_000            # pre-tokens that a worker remembers
 LONGEST = 64                # bytes of a pre-token that is remembered
 PART = 4_000_000            # bytes of texts whose groups are handed on at once
 _LOW = (1 << 32) - 1
@@ -44,9 +44,7 @@ class _ByteLevel(dict):
 
     def __missing__(self, piece: str) -> list[int]:
         found = [t.id for t in self.split(piece.encode().decode("latin-1").translate(self.letters))]
-        if len(piece) <= LONGEST:
-            if len(self) >= CACHED:
-                self.clear()
+        if len(piece) <= LONGEST and len(self) < CACHED:       # frequent ones are met early
             self[piece] = found
         return found
 
@@ -74,21 +72,21 @@ class Aligner:
         #: Each token as written before another one of its list, then as the last one of its group.
         self.names = [f"{i}{mark}" for s, marks in zip(self.spelled, (",|", ",;")) for mark in marks for i in range(len(s))]
 
-    def ends(self, which: int, tokens: list[int], text: bytes) -> np.ndarray | None:
-        """The bytes at which tokens end, or None if they don't spell the text."""
-        if b"".join(map(self.spelled[which].__getitem__, tokens)) != text:
-            return None
-        return np.cumsum(self.lengths[which][tokens])
+    def align(self, a: list[int], b: list[int], text: bytes) -> tuple[str, int, np.ndarray] | None:
+        """Groups as text (``a1,a2|b1;a3|b2``), their number, and each link as a * 2**32 + b.
 
-    def align(self, a: list[int], a_ends: np.ndarray, b: list[int], b_ends: np.ndarray) -> tuple[str, int, np.ndarray]:
-        """Groups as text (``a1,a2|b1;a3|b2``), their number, and each link as a * 2**32 + b."""
+        None if either list doesn't spell the text.
+        """
+        if any(b"".join(map(spelled.__getitem__, tokens)) != text for spelled, tokens in zip(self.spelled, (a, b))):
+            return None
+        a, b = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         a_at, b_at = dict(zip(a_ends.tolist(), range(1, len(a) + 1))), dict(zip(b_ends.tolist(), range(1, len(b) + 1)))
         shared = sorted(a_at.keys() & b_at.keys())
         a_cuts, b_cuts = (np.fromiter(map(at.__getitem__, shared), np.int64, len(shared)) for at in (a_at, b_at))
-        a, b, skip = np.array(a), np.array(b), 2 * len(self.spelled[0])
         # The text lists the first tokens of a group, then the second ones: a token moves by what other groups put before it.
         order = np.empty(len(a) + len(b), np.int64)
-        names = a.copy(), b + skip
+        names = a.copy(), b + 2 * len(self.spelled[0])
         for own, cuts, size in zip(names, (a_cuts, b_cuts), map(len, self.spelled)):
             own[cuts - 1] += size
         order[np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))] = names[0]
@@ -129,9 +127,9 @@ def align(texts: DataFrame, row_id: str, text: str, byte_level_file: str, pieces
                 row, whole = (0, 0, 0, 0, "", [], []), (" " + content).encode()
                 if content:
                     a, b = first.encode(content), second.encode(content)
-                    a_ends, b_ends = aligner.ends(0, a, whole), aligner.ends(1, b, whole)
-                    if a_ends is not None and b_ends is not None:
-                        groups, n, links = aligner.align(a, a_ends, b, b_ends)
+                    found = aligner.align(a, b, whole)
+                    if found:
+                        groups, n, links = found
                         row = (len(a), len(b), n, len(links), groups, *np.unique(links, return_counts=True))
                 rows.append(row)
                 size += len(whole)
