@@ -70,3 +70,24 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: Sequence
     cols = target.columns
     return (history.select(*cols).unionByName(kept.select(*cols))
             .unionByName(closed.select(*cols)).unionByName(inserted.select(*cols)))
+
+
+def version_changes(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str],
+                    carried: Sequence[str], run_ts, sk_name: str, entity: str) -> DataFrame:
+    """Only the rows that one load changes in a type-2 dimension: closed and opened versions.
+
+    ``current`` holds the dimension's current versions and ``source`` one row per key that may have
+    changed.  A version opened at ``run_ts`` itself isn't closed again but takes the new values, so
+    that a load can be repeated with corrected rows.
+    """
+    held = current.select(F.col(key).alias("_key"), F.struct(*current.columns).alias("_old"))
+    both = source.join(held, F.col(key) == F.col("_key"), "left")
+    same_load = F.col("_old.effective_start_ts") == run_ts
+    differs = differs_null_safe([F.col(c) for c in tracked], [F.col(f"_old.{c}") for c in tracked])
+    moved = both.where(F.col("_old").isNull() | differs)
+    closed = (moved.where(F.col("_old").isNotNull() & ~same_load).select("_old.*")
+              .withColumn("effective_end_ts", run_ts).withColumn("is_current", F.lit(False)))
+    opened = (moved.select(key, *[c for c in carried if c != key]).withColumn("effective_start_ts", run_ts)
+              .withColumn("effective_end_ts", open_end()).withColumn("is_current", F.lit(True))
+              .withColumn(sk_name, version_key(entity, key, "effective_start_ts")))
+    return closed.select(*current.columns).unionByName(opened.select(*current.columns))

@@ -70,8 +70,9 @@ def _first_load_on_or_after(days: DataFrame) -> DataFrame:
     span = days.agg(F.least(F.min("load_date"), lit_date(EPOCH)).alias("lo"), F.max("load_date").alias("hi"))
     cal = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     marked = cal.join(days.withColumn("day", F.col("load_date")), "day", "left")
-    w = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return marked.select("day", F.first("load_date", ignorenulls=True).over(w).alias("load"))
+    # From the last day back, the smallest load day so far: a running minimum, computed once a day.
+    w = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.select("day", F.min("load_date").over(w).alias("load"))
 
 
 def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,16 +14,15 @@ from ledgerline.functions.times import instant, lit_instant, load_time, utc_date
 from ledgerline.operators.merge import scd2_merge, upsert
 from ledgerline.plans import gold, silver
 from ledgerline.plans.bronze import latest_accounts, latest_customers
-from ledgerline.plans.extract import run_extract
+from ledgerline.plans.extract import read_watermarks, run_extract
 from ledgerline.plans.load import load_bronze
+from ledgerline.plans.warehouse import run_warehouse
 from ledgerline.schemas import (CUSTOMER_360, DAILY_ACCOUNT_BALANCE, DAILY_TRANSACTION_SUMMARY,
                                 FACT_TRANSACTIONS, FRAUD_INDICATORS, LAYOUTS, MONEY_COLUMNS,
                                 SOURCE_MONEY, SOURCE_SCHEMAS)
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
 from ledgerline.sources.landing import landing_schema, read_landing, read_stored, write_table
-from ledgerline.streaming.ingest import read_bronze
-from ledgerline.streaming.queries import ingest_folder
 
 MART_SCHEMAS = {
     "customer_360": CUSTOMER_360,
@@ -149,42 +148,33 @@ def silver_rerun_unchanged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_batch_chain(spark: SparkSession, folder: str,
-                      run_ts: dt.datetime | str = "2026-01-01T10:00:00Z") -> DataFrame:
-    """A daily run end to end: extract, bronze, silver, gold, each layer
-    after the previous one finished.  Returns rows written per table."""
-    root = work_dir(spark, "daily")
-    state = tables.read_table(spark, folder, "cdc_state")
-    # Extract: changed rows since each watermark into landing.
+                      run_ts: dt.datetime | str = "2026-01-01T10:00:00Z",
+                      root: str | None = None) -> DataFrame:
+    """A daily run end to end: extract, bronze, silver and gold, each layer
+    after the previous one finished.  Returns rows written per table.
+
+    ``root`` holds landing, bronze and the warehouse between runs: a run extracts
+    what changed since the last one's watermarks and adds it to the stored tables.
+    Without it, the run starts from nothing in a fresh folder.
+    """
+    root = root or work_dir(spark, "daily")
+    known = tables.path_exists(spark, f"{root}/cdc_state")
+    state = read_watermarks(spark, f"{root}/cdc_state") if known else tables.read_table(spark, folder, "cdc_state")
     run_extract(spark, state, lambda n: tables.read_table(spark, folder, n), run_ts,
                 f"{root}/landing", f"{root}/cdc_state")
 
     def landed(name: str) -> DataFrame:
-        """Landed rows of a table, money restored to the source type."""
+        """Landed rows of a table, money restored to the source type; messages as the bus has them."""
+        if name == "txn_messages":
+            return tables.messages(spark, folder)
         df = read_landing(spark, f"{root}/landing/{name}", landing_schema(SOURCE_SCHEMAS[name]))
         money = MONEY_COLUMNS.get(name)
         return df.withColumn(money, F.col(money).cast(SOURCE_MONEY)) if money else df
 
-    # Bronze: latest row per key from landing, appended.
     config = tables.read_table(spark, folder, "load_config")
     audit = load_bronze(spark, config, landed, run_ts, f"{root}/bronze", f"{root}/audit")
-    # Silver: dimensions and fact from landing through bronze rules.
-    customers, accounts, txns = landed("customer_changes"), landed("account_changes"), \
-        landed("txn_changes")
-    stream = read_bronze(spark, ingest_folder(spark, folder).bronze)
-    silver.customer_history(customers).write.parquet(f"{root}/dim_customer")
-    silver.account_history(accounts).write.parquet(f"{root}/dim_account")
-    customer_dim = spark.read.parquet(f"{root}/dim_customer")
-    account_dim = spark.read.parquet(f"{root}/dim_account")
-    fact = store_fact(silver.to_fact(silver.fact_source(txns, accounts, stream),
-                                     lit_instant(run_ts)), f"{root}/fact")
-    # Gold: the four marts for the run's date.
-    run_date = instant(run_ts).date()
-    marts = build_marts(customers, accounts, fact, run_date, customer_dim, account_dim)
-    for m, df in marts.items():
-        store_mart(df, f"{root}/{m}", m)
+    changes = run_warehouse(spark, f"{root}/warehouse", landed, instant(run_ts).date())
     out = [("bronze", r.target_table, r.records_written) for r in audit.collect()]
-    out += [("silver", t, spark.read.parquet(f"{root}/{t}").count())
-            for t in ("dim_customer", "dim_account", "fact")]
-    out += [("gold", m, read_mart(spark, f"{root}/{m}", m).count()) for m in MART_SCHEMAS]
+    out += [("gold" if name in MART_SCHEMAS else "silver", name, change.added + change.changed)
+            for name, change in changes.items()]
     return spark.createDataFrame(out, "layer string, table_name string, rows_written bigint")
-

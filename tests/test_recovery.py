@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.events import window_end, window_start
 from ledgerline.functions.times import utc_date
 from ledgerline.plans.extract import ExtractFailed, read_watermarks, run_extract
-from ledgerline.plans.load import bronze_configs, load_bronze_range
+from ledgerline.plans.load import bronze_report, load_bronze, load_bronze_range
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
 from ledgerline.streaming import events as rules
@@ -53,9 +53,25 @@ def test_days_and_minutes_of_far_dates(spark):
     assert tuple(row) == (dt.date(2999, 12, 31), dt.date(1969, 12, 31), 0, 1)
 
 
-def test_repeated_configurations_load_once(spark, small_dir):
-    config = tables.read_table(spark, small_dir, "load_config")
-    assert len(bronze_configs(config.union(config))) == len(bronze_configs(config))
+def test_repeated_configurations_load_once_and_are_all_audited(spark, small_dir):
+    read = lambda name: tables.read_table(spark, small_dir, name)
+    config = read("load_config").where("source_table = 'customer_changes'").limit(1)
+    broken = config.withColumn("primary_key", F.lit(""))
+    root = work_dir(spark, "load-test")
+    audit = load_bronze(spark, broken.union(config).union(config), read, "2025-12-01T10:00:00Z", f"{root}/bronze").collect()
+    n = read("customer_changes").select("customer_id").distinct().count()
+    assert [(r.status, r.records_written) for r in audit] == [("FAILED", 0), ("SUCCESS", n), ("SUCCESS", n)]
+    assert bronze_report(spark, broken.union(config).union(config), f"{root}/bronze", "2025-12-01T10:00:00Z").count() == n
+
+
+def test_tables_without_a_watermark_keep_their_settings(spark, small_dir):
+    root = work_dir(spark, "extract-test")
+    state = tables.read_table(spark, small_dir, "cdc_state").where("is_active").limit(1)
+    never = state.withColumns({"table_name": F.lit("never_extracted"), "is_active": F.lit(False), "last_success_ts": F.lit(None).cast("timestamp")})
+    read = lambda name: tables.read_table(spark, small_dir, name)
+    for day in (1, 2):
+        state = run_extract(spark, state.union(never) if day == 1 else state, read, f"2025-06-0{day}T10:00:00Z", f"{root}/landing", f"{root}/state")
+    assert [tuple(r) for r in state.where("not is_active").collect()] == [tuple(r) for r in never.collect()]
 
 
 def test_amounts_of_tied_versions_compare_as_numbers(spark):
