@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import chain, mix, words_of
+from ledgerline.llm.words import byte_runs, chain, mix, words_of
 from ledgerline.session import work_dir
 
 SHINGLE = 5
@@ -62,7 +62,7 @@ def _sketch(sets: list[np.ndarray], bands: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b[run] for b in batches for run in byte_runs(b.column(1))):
         found = words_of(batch.column(1))
         lo = 0
         while lo < len(batch):                # some ten thousand shingles at a time stay in the processor's cache
@@ -83,7 +83,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the text in the last column by its shingles, once for each class in a partition."""
     seen = set()
-    for batch in batches:
+    for batch in (b[run] for b in batches for run in byte_runs(b.column(b.num_columns - 1))):
         fresh = [i for i, c in enumerate(batch.column(0).to_pylist()) if not (c in seen or seen.add(c))]
         batch = batch.take(pa.array(fresh, pa.int64()))
         found = words_of(batch.column(batch.num_columns - 1))

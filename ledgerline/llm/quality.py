@@ -8,7 +8,6 @@ instead of a demand that it pass all rules.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import SPACE, chain, find_words, mix, text_bytes
+from ledgerline.llm.words import byte_runs, chain, find_words, mix, SPACE, text_bytes
 
 WINDOW = 8                  # words of a repeated passage
 SYMBOLS = "#*$%&|<>"
@@ -96,21 +95,9 @@ def _distinct(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return np.bincount((keys[np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 63)))] >> np.uint64(40)).astype(np.int64), minlength=rows)
 
 
-def _parts(column: pa.Array, limit: int = 2_000_000) -> Iterator[slice]:
-    """Cut texts into runs of up to ``limit`` bytes, as each byte takes many more to look at.
-
-    A longer text is a run of its own; without texts there is one empty run."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    lo = 0
-    while lo < len(column) or lo == 0:
-        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + limit, "right")))
-        yield slice(lo, hi)
-        lo = hi
-
-
 def measure(column: pa.Array, insults: np.ndarray = _INSULT_HASHES) -> dict[str, np.ndarray]:
     """The counts of STATS for each text; a null text has no words and no lines."""
-    found = [_measure(column[part], insults) for part in _parts(column)]
+    found = [_measure(column[part], insults) for part in byte_runs(column)]
     return {k: np.concatenate([f[k] for f in found]) for k in STATS}
 
 
@@ -149,7 +136,7 @@ def insult_words(labelled: DataFrame, text: str, insulting: str, language: str,
     of a language are kept.  Null texts and null labels are left out; null languages are one.
     """
     def distinct(batches):
-        for batch in (b[part] for b in batches for part in _parts(b.column(0))):
+        for batch in (b[part] for b in batches for part in byte_runs(b.column(0))):
             for name in pc.unique(batch.column(2)):
                 mine = batch.filter(pc.equal(batch.column(2), name))
                 found = find_words(*text_bytes(mine.column(0)))

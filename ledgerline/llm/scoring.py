@@ -26,7 +26,7 @@ from ledgerline.llm.words import words_of
 from ledgerline.session import work_dir
 
 BLOCK_TOKENS = 3_000_000
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 END = np.uint64(1)            # stands before a text and after it
 COMMON = 0.005                # share of all tokens from which a first word is spread
 DISCOUNT, STRENGTH = 0.75, 20.0
@@ -73,20 +73,22 @@ class _Pairs:
 
     def __init__(self, numbers: bytes, vocabulary: bytes, lengths: bytes, held: bytes, shards: int, common: np.ndarray):
         self.words = np.frombuffer(vocabulary, np.uint64)
-        self.numbers = _unpack(numbers, np.uint32).astype(np.int64)
+        self.numbers = _unpack(numbers, np.uint32).view(np.int32)
         self.lengths = _unpack(lengths, np.int64)
         self.held = _unpack(held, np.uint8).astype(bool)
         learn = np.repeat(~self.held, self.lengths)
         self.counts = np.bincount(self.numbers[learn], minlength=len(self.words))
         size = len(self.words)
-        before = np.concatenate([[np.searchsorted(self.words, END)], self.numbers[:-1]])
-        self.keys = before * size + self.numbers
-        marked = np.sort(self.keys * 2 + learn)
-        pairs = marked >> 1
-        new = np.flatnonzero(np.diff(pairs, prepend=-1))
-        self.pair_counts = np.add.reduceat(marked & 1, new)
-        self.pairs = pairs[new]
-        self.first, self.second = self.pairs // size, self.pairs % size
+        marked = self.keys()
+        marked *= 2
+        marked += learn
+        marked.sort()                              # arrays as long as the block are few and short-lived
+        new = np.append(True, marked[1:] >> 1 != marked[:-1] >> 1).nonzero()[0]
+        self.pairs = marked[new] >> 1
+        marked &= 1
+        self.pair_counts = np.add.reduceat(marked, new)
+        del marked, new, learn
+        self.first, self.second = ((f(self.pairs, size)).astype(np.int32) for f in (np.floor_divide, np.remainder))
         by = np.where(np.isin(self.words, common)[self.first], self.words[self.second], self.words[self.first])
         to = (by % np.uint64(shards)).astype(np.int32)
         self.order = np.argsort(to, kind="stable")
@@ -95,6 +97,14 @@ class _Pairs:
         self.word_order = np.argsort(to, kind="stable")
         self.word_cuts = np.searchsorted(to[self.word_order], np.arange(shards + 1))
 
+    def keys(self) -> np.ndarray:
+        """The pair that each token makes with the one before it, as first * number of words + second."""
+        keys = np.empty(len(self.numbers), np.int64)
+        keys[0], keys[1:] = np.searchsorted(self.words, END), self.numbers[:-1]
+        keys *= len(self.words)
+        keys += self.numbers
+        return keys
+
     def of(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the shard's words, and of its pairs."""
         return (self.word_order[self.word_cuts[shard]:self.word_cuts[shard + 1]],
@@ -107,7 +117,8 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 def _ask(batches: Iterator[pa.RecordBatch], shards: int, common: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch[i:i + 1].to_pylist()[0] for i in range(len(batch))):
+            block = None                           # before the next one is built
             block = _Pairs(*(row[k] for k in ("numbers", "vocabulary", "lengths", "held")), shards, common)
             for shard in range(shards):
                 words, pairs = block.of(shard)
@@ -165,7 +176,7 @@ def _score(block: pa.Table, answers: pa.Table, shards: int, common: np.ndarray,
     unknown = (once + 1) / (total + 2)
     single = np.where(count > 0, (1 - unknown) * count / max(total, 1), unknown)
     pair = (mass + (STRENGTH + DISCOUNT * kinds[own.first]) * single[own.second]) / (STRENGTH + count[own.first])
-    each = np.log10(pair)[np.searchsorted(own.pairs, own.keys)]
+    each = np.log10(pair)[np.searchsorted(own.pairs, own.keys())]
     starts = np.cumsum(own.lengths) - own.lengths
     add = lambda x: np.add.reduceat(x, starts)
     return pa.Table.from_arrays([block["ids"].combine_chunks().flatten(), pa.array(own.held), pa.array(own.lengths),

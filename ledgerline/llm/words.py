@@ -8,6 +8,7 @@ any white space, costs no more scratch memory than many short ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +53,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def byte_runs(column: pa.Array, limit: int = 2_000_000) -> Iterator[slice]:
+    """Cut texts into runs of up to ``limit`` bytes, as each byte takes many more to look at.
+
+    A longer text is a run of its own; without texts there is one empty run."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lo = 0
+    while lo < len(column) or lo == 0:
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + limit, "right")))
+        yield slice(lo, hi)
+        lo = hi
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a text column and the n+1 offsets of its rows; null is empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
