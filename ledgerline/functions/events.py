@@ -29,6 +29,9 @@ TEXT_KEYS = ("event_id", "transaction_id", "currency", "transaction_type", "chan
 ISO_DATETIME = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
                 r"(Z|z|[+-]\d{2}(?::?\d{2})?)?$")
 
+# Unix time in whole seconds, as some producers send it.
+EPOCH_SECONDS = r"^[0-9]{10}\z"
+
 EVENT_FIELDS = ("event_id", "transaction_id", "account_id", "customer_id", "amount",
                 "currency", "transaction_type", "channel", "merchant", "event_ts", "status")
 
@@ -53,7 +56,7 @@ def _iso_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(F.concat(body, offset)))
 
 
-def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
+def parse_events(messages: DataFrame, payload: str = "payload", epoch_seconds: bool = False) -> DataFrame:
     """Add the parsed event fields, ``is_valid`` and ``reason`` to each message.
 
     ``reason`` names the first failing check and is NULL for valid events;
@@ -61,6 +64,9 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     DataFrames alike.  Each intermediate (the keys as VARIANT values, the
     JSON type of each, the parsed event time) is its own column, computed
     once.
+
+    With ``epoch_seconds`` an ``event_ts`` of ten digits, text or number, counts
+    as seconds since 1970 (UTC), and ``from_epoch`` tells which events have one.
     """
     text = F.col(payload).cast("string")
     staged = (messages
@@ -85,6 +91,11 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     staged = staged.withColumn(
         "_ts", F.when(F.col("_k_event_ts") == "STRING",
                       _iso_instant(F.try_variant_get(field("event_ts"), "$", "string"))))
+    if epoch_seconds:
+        digits = F.when(F.col("_k_event_ts").isin("STRING", "BIGINT"),
+                        F.try_variant_get(field("event_ts"), "$", "string"))
+        seconds = F.when(digits.rlike(EPOCH_SECONDS), F.timestamp_seconds(digits.try_cast("bigint")))
+        staged = staged.withColumn("_from_epoch", F.col("_ts").isNull()).withColumn("_ts", F.coalesce("_ts", seconds))
     staged = staged.withColumn(
         "_amount", F.try_variant_get(field("amount"), "$", MONEY.simpleString()))
 
@@ -128,6 +139,8 @@ def parse_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
         keep(F.when(kind("status") == "STRING", F.variant_get(field("status"), "$", "string")))
         .alias("status"),
     ]
+    if epoch_seconds:
+        fields.append((ok & F.col("_from_epoch")).alias("from_epoch"))
     parsed_row = F.struct(*fields, ok.alias("is_valid"), F.col("reason"))
     # Emitting the parsed record through a one-row generator keeps later
     # filters on validity above the parse: otherwise Catalyst would push them

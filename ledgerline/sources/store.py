@@ -70,6 +70,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, match, how)
 
 
+def days_of(table: StoredTable, rows: DataFrame) -> set[str]:
+    """The days under which a table stores rows, named as in a commit; no more than there are calendar days."""
+    return _days(rows.select(table.day().cast(table.day_type).alias(table.layout.partition)), table)
+
+
 class TableStore:
     """The tables below ``root``, a folder on storage that all machines share."""
 
@@ -194,6 +199,11 @@ class TableStore:
         finally:
             new.unpersist()
 
+    def compact(self, table: StoredTable, at: Commit) -> Change:
+        """Give each day that lies in several folders a single one, with the same rows in clustered order."""
+        scattered = {day for day, folders in at.tables.get(table.name, {}).items() if len(folders) > 1}
+        return Change(self.write(table, self.read(table, at, scattered), scattered) if scattered else {})
+
     def _laid_out(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         return rows.select(*table.schema.fieldNames(), table.day().cast(table.day_type).alias(table.layout.partition))
 

@@ -7,6 +7,8 @@ content of the stream bronze table for downstream batch jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerline.functions.events import (EVENT_FIELDS, is_late, lateness_micros,
@@ -50,14 +52,15 @@ def with_window(events: DataFrame) -> DataFrame:
             .withColumn("window_end", window_end("event_ts")))
 
 
-def first_copies(events: DataFrame) -> DataFrame:
+def first_copies(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One event per (event_id, minute window): the first in stream order,
     i.e. the smallest (publish_ts, msg_id).
 
     ``min`` of a ranking struct aggregates partially before the shuffle, so
-    an event repeated many times is reduced on the map side.
+    an event repeated many times is reduced on the map side.  ``carry`` names
+    more columns to keep.
     """
-    payload = ["msg_id", "publish_ts", *EVENT_FIELDS]
+    payload = ["msg_id", "publish_ts", *EVENT_FIELDS, *carry]
     ranked = (with_window(events)
               .groupBy("event_id", "window_start")
               .agg(F.min(ranking_struct(["publish_ts", "msg_id"], payload)).alias("_r"),

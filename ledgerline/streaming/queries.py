@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
-from ledgerline.streaming import events as rules
+from ledgerline.streaming import event_table, events as rules
 from ledgerline.streaming.ingest import (StreamPaths, read_bronze, read_day_counts,
                                          read_dead_letters, run_ingest)
 
@@ -66,3 +66,11 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_window_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Copies of each event per one-minute window, lateness ignored."""
     return rules.window_copies(rules.valid_events(tables.messages(spark, folder)))
+
+
+def stream_event_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Events recovered from the stored messages after the ingest dropped them."""
+    folder, root = folder.rstrip("/"), work_dir(spark, "event-table")
+    event_table.start_ingest(spark, f"{folder}/txn_messages.parque[t]", f"{root}/tables", f"{root}/checkpoint",
+                             bus_base=folder).awaitTermination()
+    return event_table.recover_events(spark, f"{root}/tables", tables.messages(spark, folder))
