@@ -11,6 +11,7 @@ loads (one load per ingestion day, at 10:00 UTC).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -39,8 +40,9 @@ ACCOUNT_CARRIED = ("customer_id", "account_type", "currency", "status", "opened_
 
 
 # ---------------------------------------------------------------- fact build
+# Each step takes the names of more columns to ``carry`` along with its rows.
 
-def enrich_with_owner(txn_latest: DataFrame, account_latest: DataFrame) -> DataFrame:
+def enrich_with_owner(txn_latest: DataFrame, account_latest: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Batch transactions with the owning customer of their account.
 
     Inner join on ``account_id``: NULL or unknown accounts drop out.  The
@@ -51,20 +53,20 @@ def enrich_with_owner(txn_latest: DataFrame, account_latest: DataFrame) -> DataF
     return (txn_latest.join(owners, "account_id", "inner")
             .select("transaction_id", "account_id", "customer_id", "transaction_type",
                     to_money("amount").alias("amount"), "channel", "status",
-                    "transaction_ts"))
+                    "transaction_ts", *carry))
 
 
-def batch_feed(enriched: DataFrame) -> DataFrame:
+def batch_feed(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Enriched batch transactions in the unified twelve-column shape."""
     return enriched.select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
         "account_id", "customer_id", "transaction_type", "amount",
         F.lit(None).cast("string").alias("currency"), "channel",
         F.lit(None).cast("string").alias("merchant"), "status", "transaction_ts",
-        F.lit("BATCH").alias("source_system"), F.lit(1).alias("source_priority"))
+        F.lit("BATCH").alias("source_system"), F.lit(1).alias("source_priority"), *carry)
 
 
-def stream_feed(stream_bronze: DataFrame) -> DataFrame:
+def stream_feed(stream_bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Stream bronze events in the unified shape: event time is the
     transaction time and the status is unknown."""
     return stream_bronze.select(
@@ -72,22 +74,22 @@ def stream_feed(stream_bronze: DataFrame) -> DataFrame:
         to_money("amount").alias("amount"), "currency", "channel", "merchant",
         F.lit(None).cast("string").alias("status"),
         F.col("event_ts").alias("transaction_ts"),
-        F.lit("STREAMING").alias("source_system"), F.lit(2).alias("source_priority"))
+        F.lit("STREAMING").alias("source_system"), F.lit(2).alias("source_priority"), *carry)
 
 
-def union_feeds(batch: DataFrame, stream: DataFrame) -> DataFrame:
+def union_feeds(batch: DataFrame, stream: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Bag union of both feeds; nothing is removed."""
-    return batch.select(*UNIFIED).unionByName(stream.select(*UNIFIED))
+    return batch.select(*UNIFIED, *carry).unionByName(stream.select(*UNIFIED, *carry))
 
 
-def prefer_batch(unified: DataFrame) -> DataFrame:
+def prefer_batch(unified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per transaction id: smallest source priority (batch), then the
     greatest transaction time (NULL lowest), then the greatest row.
 
     The whole winning row is kept.  ``max`` over a ranking struct with the
     priority negated aggregates partially before the shuffle.
     """
-    payload = list(UNIFIED)
+    payload = [*UNIFIED, *carry]
     order = [-F.col("source_priority"), F.col("transaction_ts")]
     rest = [c for c in payload if c not in ("source_priority", "transaction_ts")]
     ranked = (unified.groupBy("transaction_id")
