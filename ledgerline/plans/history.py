@@ -139,7 +139,7 @@ def _stream_kept(spark: SparkSession, folder: str) -> DataFrame:
     return first_copies(events)
 
 
-def _activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
+def activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
     """The first load whose 10:00 run comes after an instant: its calendar day
     (the instant's day before 10:00, else the next day) mapped to the first
     load day on or after it."""
@@ -189,7 +189,7 @@ def _customer_activity(spark: SparkSession, folder: str, days: DataFrame, last)
                         & (F.col("v_until").isNull() | (F.col("o_day") < F.col("v_until"))))
                 .select("transaction_id", F.col("o_day").alias("x")))
     kept = _stream_kept(spark, folder)
-    act_day, first_load = _activation_day(days, "event_ts")
+    act_day, first_load = activation_day(days, "event_ts")
     stream_rows = (kept.withColumn("day", act_day).join(first_load, "day")
                    .select("transaction_id", F.col("load").alias("x"),
                            F.struct(F.col("event_ts"), F.col("account_id"), F.col("customer_id"),

@@ -82,6 +82,12 @@ def union_feeds(batch: DataFrame, stream: DataFrame, carry: Sequence[str] = ())
     return batch.select(*UNIFIED, *carry).unionByName(stream.select(*UNIFIED, *carry))
 
 
+def fact_rank(carry: Sequence[str] = ()) -> Column:
+    """Ranks the rows of a transaction; the fact table holds the greatest."""
+    rest = [c for c in UNIFIED if c not in ("source_priority", "transaction_ts")]
+    return ranking_struct([-F.col("source_priority"), F.col("transaction_ts"), *map(F.col, rest)], [*UNIFIED, *carry])
+
+
 def prefer_batch(unified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per transaction id: smallest source priority (batch), then the
     greatest transaction time (NULL lowest), then the greatest row.
@@ -89,13 +95,8 @@ def prefer_batch(unified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     The whole winning row is kept.  ``max`` over a ranking struct with the
     priority negated aggregates partially before the shuffle.
     """
-    payload = [*UNIFIED, *carry]
-    order = [-F.col("source_priority"), F.col("transaction_ts")]
-    rest = [c for c in payload if c not in ("source_priority", "transaction_ts")]
-    ranked = (unified.groupBy("transaction_id")
-              .agg(F.max(ranking_struct(order + [F.col(c) for c in rest], payload))
-                   .alias("_r")))
-    return ranked.select(*unpack("_r", payload))
+    ranked = unified.groupBy("transaction_id").agg(F.max(fact_rank(carry)).alias("_r"))
+    return ranked.select(*unpack("_r", [*UNIFIED, *carry]))
 
 
 def fact_source(txns: DataFrame, accounts: DataFrame, stream_bronze: DataFrame) -> DataFrame:
