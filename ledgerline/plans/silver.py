@@ -85,24 +85,36 @@ def union_feeds(batch: DataFrame, stream: DataFrame, carry: Sequence[str] = ())
 def fact_rank(carry: Sequence[str] = ()) -> Column:
     """Ranks the rows of a transaction; the fact table holds the greatest."""
     rest = [c for c in UNIFIED if c not in ("source_priority", "transaction_ts")]
-    return ranking_struct([-F.col("source_priority"), F.col("transaction_ts"), *map(F.col, rest)], [*UNIFIED, *carry])
+    return ranking_struct([-F.col("source_priority"), "transaction_ts", *rest], [*UNIFIED, *carry])
 
 
 def prefer_batch(unified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per transaction id: smallest source priority (batch), then the
     greatest transaction time (NULL lowest), then the greatest row.
 
-    The whole winning row is kept.  ``max`` over a ranking struct with the
-    priority negated aggregates partially before the shuffle.
+    The whole winning row is kept.  Rows are dealt by id before they are ranked:
+    nearly every id has a single row, so ranking them where they were joined would only
+    sort whole rows once more, in tasks that may hold all of a busy account.
     """
-    ranked = unified.groupBy("transaction_id").agg(F.max(fact_rank(carry)).alias("_r"))
+    return _greatest(unified.repartition("transaction_id"), carry)
+
+
+def one_per_transaction(stream: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Streamed rows of which ``prefer_batch`` can keep any: the greatest of each
+    transaction id.  Many events may name the same id, or none; they are reduced
+    before the shuffle."""
+    return _greatest(stream, carry)
+
+
+def _greatest(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
+    ranked = rows.groupBy("transaction_id").agg(F.max(fact_rank(carry)).alias("_r"))
     return ranked.select(*unpack("_r", [*UNIFIED, *carry]))
 
 
 def fact_source(txns: DataFrame, accounts: DataFrame, stream_bronze: DataFrame) -> DataFrame:
     """Deduplicated unified transactions: the source of the fact upsert."""
     enriched = enrich_with_owner(latest_transactions(txns), latest_accounts(accounts))
-    return prefer_batch(union_feeds(batch_feed(enriched), stream_feed(stream_bronze)))
+    return prefer_batch(union_feeds(batch_feed(enriched), one_per_transaction(stream_feed(stream_bronze))))
 
 
 def to_fact(source: DataFrame, run_ts: Column) -> DataFrame:
@@ -130,7 +142,8 @@ def union_batch_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_over_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per transaction id, batch over stream, newest time next."""
-    return prefer_batch(union_batch_stream(spark, folder))
+    return fact_source(tables.transactions(spark, folder), tables.accounts(spark, folder),
+                       _stream_bronze(spark, folder))
 
 
 def fact_transactions(spark: SparkSession, folder: str,
