@@ -114,18 +114,19 @@ def run_warehouse(spark: SparkSession, root: str, read_source: SourceReader, run
     if since and str(day) < since:
         raise ValueError(f"the warehouse has already been brought up to {since}")
 
-    touched = {}
+    touched, scratch = {}, work_dir(spark, "warehouse-run")
     for name, table in LATEST.items():
         landed = read_source(name).where(F.col("ingestion_date") <= lit_date(str(day)))
+        landed = landed.select(*table.schema.fieldNames())
         if since:
             landed = landed.where(F.col("ingestion_date") >= lit_date(since))
-        landed = landed.select(*table.schema.fieldNames())
-        known = join_null_safe(run.read(table).select(*landed.columns), landed.select(*table.keys).distinct(), table.keys, "left_semi")
-        touched[name] = latest_per_key(known.select(*landed.columns).unionByName(landed), table.keys)
+            known = join_null_safe(run.read(table).select(*landed.columns), landed.select(*table.keys).distinct(), table.keys, "left_semi")
+            landed = known.select(*landed.columns).unionByName(landed)
+        latest_per_key(landed, table.keys).write.parquet(f"{scratch}/{name}")
+        touched[name] = spark.read.schema(table.schema).parquet(f"{scratch}/{name}")
     owners = run.read(LATEST["account_changes"]).select("account_id", F.col("customer_id").alias("_owner"), F.lit(True).alias("_known"))
     moved = (touched["account_changes"].join(owners, "account_id", "left")
              .where(F.col("_known").isNull() | ~F.col("customer_id").eqNullSafe(F.col("_owner"))).select("account_id"))
-    scratch = work_dir(spark, "warehouse-run")
     moved.write.parquet(f"{scratch}/moved")                                 # before the stored owners change
     _merge_dimension(run, CUSTOMER_DIM, "customer_id", touched["customer_changes"], silver.CUSTOMER_TRACKED, silver.CUSTOMER_CARRIED, "customer", run_ts)
     _merge_dimension(run, ACCOUNT_DIM, "account_id", touched["account_changes"], silver.ACCOUNT_TRACKED, silver.ACCOUNT_CARRIED, "account", run_ts)
@@ -143,15 +144,16 @@ def run_warehouse(spark: SparkSession, root: str, read_source: SourceReader, run
     fresh = spark.read.parquet(f"{scratch}/events")
     run.keep(EVENTS, run.store.append(EVENTS, fresh, run.base))
 
-    # Facts: transactions with new rows, of accounts with a new owner, or with new events.
-    batch, accounts = run.read(LATEST["txn_changes"]), run.read(LATEST["account_changes"])
-    moved = spark.read.parquet(f"{scratch}/moved")
-    as_text = F.col("transaction_id").cast("string").alias("transaction_id")
-    concerned = (touched["txn_changes"].select(as_text).unionByName(batch.join(moved, "account_id", "left_semi").select(as_text))
-                 .unionByName(fresh.select("transaction_id")).distinct())
-    own = join_null_safe(batch.withColumn("_text", F.col("transaction_id").cast("string")), concerned.withColumnRenamed("transaction_id", "_text"), ["_text"], "left_semi")
-    streamed = join_null_safe(run.read(EVENTS), concerned, ["transaction_id"], "left_semi")
-    source = silver.prefer_batch(silver.union_feeds(silver.batch_feed(silver.enrich_with_owner(own, accounts)), silver.stream_feed(streamed)))
+    # Facts: transactions with new rows, of accounts with a new owner, or with new events; at first, all.
+    own, accounts, streamed = run.read(LATEST["txn_changes"]), run.read(LATEST["account_changes"]), run.read(EVENTS)
+    if since:
+        moved = spark.read.parquet(f"{scratch}/moved")
+        as_text = F.col("transaction_id").cast("string").alias("transaction_id")
+        concerned = (touched["txn_changes"].select(as_text).unionByName(own.join(moved, "account_id", "left_semi").select(as_text))
+                     .unionByName(fresh.select("transaction_id")).distinct())
+        own = join_null_safe(own.withColumn("_text", F.col("transaction_id").cast("string")), concerned.withColumnRenamed("transaction_id", "_text"), ["_text"], "left_semi")
+        streamed = join_null_safe(streamed, concerned, ["transaction_id"], "left_semi")
+    source = silver.prefer_batch(silver.union_feeds(silver.batch_feed(silver.enrich_with_owner(own, accounts)), silver.one_per_transaction(silver.stream_feed(streamed))))
     facts = run.keep(FACT, run.store.upsert(FACT, silver.to_fact(source, run_ts), run.base))
 
     # Marts, from what is stored.

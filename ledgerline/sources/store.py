@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from ledgerline.functions.rows import differs_null_safe
 from ledgerline.schemas import Layout
@@ -138,22 +139,45 @@ class TableStore:
         """Write rows to new folders, which nobody reads before a commit names them.
 
         Returns the folders of ``days``, which have rows, and of those days in ``unsure`` that turn out to.
+        """
+        written = self._write(table, rows)[0]
+        return {day: written[day] for day in days | (set(unsure) & written.keys())}
+
+    def _write(self, table: StoredTable, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
+        """The new folders of rows by day, and how many rows they hold.
+
         A day's rows are clustered as the layout says.  As nothing is visible yet, tasks write
         straight to the final folder.
         """
-        part, target = table.layout.partition, f"write=w{uuid.uuid4().hex}"
+        part, target, seen = table.layout.partition, f"write=w{uuid.uuid4().hex}", Observation()
         order = [part, *table.layout.cluster]
         (self._laid_out(table, rows).repartitionByRange(*order).sortWithinPartitions(*order)
+         .observe(seen, F.count(F.lit(1)).alias("rows"))
          .write.partitionBy(part).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
          .parquet(f"{self.root}/{table.name}/{target}"))
-        found = days | {d for d in unsure if path_exists(self.spark, f"{self.root}/{table.name}/{target}/{d}")}
-        return {day: [f"{target}/{day}"] for day in found}
+        written = {day: [f"{target}/{day}"] for day in self._names(f"{self.root}/{table.name}/{target}") if day.startswith(f"{part}=")}
+        return written, seen.get["rows"] if written else 0
+
+    @contextmanager
+    def _drafts(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Keeps rows that are used several times in files, in as few parts as their size asks for, until the end of the block."""
+        root = f"{self.root}/drafts/d{uuid.uuid4().hex}"
+
+        def keep(rows: DataFrame) -> DataFrame:
+            path = f"{root}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return self.spark.read.schema(rows.schema).parquet(path)
+
+        try:
+            yield keep
+        finally:
+            system, where = self._file_system(root)
+            system.delete(where, True)
 
     def append(self, table: StoredTable, rows: DataFrame, at: Commit) -> Change:
         """Add rows to a table; days keep the folders they have."""
         held = at.tables.get(table.name, {})
-        written = self.write(table, rows, _days(self._laid_out(table, rows), table))
-        added = self.read(table, Commit(tables={table.name: written})).count()
+        written, added = self._write(table, rows)
         return Change({day: held.get(day, []) + folders for day, folders in written.items()}, added)
 
     def upsert(self, table: StoredTable, rows: DataFrame, at: Commit) -> Change:
@@ -162,42 +186,34 @@ class TableStore:
         ``rows`` holds each key once.  First only keys and days of the table are read, to find the
         days to compare, as a row may move from one day to another.
         """
-        keys, new = list(table.keys), self._laid_out(table, rows).persist()
-        delta = None
-        try:
-            days = _days(new, table)
-            if at.tables.get(table.name):
-                days |= _days(join_null_safe(self.read(table, at).select(*keys, table.layout.partition), new.select(*keys), keys, "left_semi"), table)
-            delta = self._compare(table, new, self.read(table, at, days)).where("_is_new or _differs").persist()
-            added, changed = _counts(delta)
-            if not added + changed:
+        if not at.tables.get(table.name):
+            return Change(*self._write(table, rows))
+        keys, part, held = list(table.keys), table.layout.partition, self.read(table, at)
+        with self._drafts() as keep:
+            new = keep(self._laid_out(table, rows))
+            moving = join_null_safe(held.select(*keys, part), new.select(*keys), keys, "left_semi")
+            days = _days(new.select(part).unionByName(moving.select(part)), table)
+            delta = keep(self._compare(table, new, held.where(_day(table).isin(*days))).where("_is_new or _differs"))
+            found = delta.agg(F.count_if("_is_new").alias("added"), F.count_if("_differs").alias("changed"),
+                              F.array_union(F.collect_set(_day(table)), F.collect_set("_from")).alias("days")).first()
+            if not found.days:
                 return Change({})
-            filled = _days(delta, table)
-            days = filled | {r[0] for r in delta.select("_from").distinct().collect() if r[0]}
-            kept = join_null_safe(self.read(table, at, days), delta.select(*keys), keys, "left_anti")
-            written = self.write(table, kept.unionByName(delta.select(*kept.columns)), filled, days - filled)
-            return Change({day: written.get(day, []) for day in days}, added, changed)
-        finally:
-            new.unpersist()
-            if delta is not None:
-                delta.unpersist()
+            kept = join_null_safe(held.where(_day(table).isin(*found.days)), delta.select(*keys), keys, "left_anti")
+            written, _ = self._write(table, kept.unionByName(delta.select(*kept.columns)))
+            return Change({day: written.get(day, []) for day in found.days}, found.added, found.changed)
 
     def replace(self, table: StoredTable, rows: DataFrame, at: Commit, days: Iterable[str] = ()) -> Change:
-        """Give the days of ``rows``, and ``days`` besides, exactly these rows; write only those that differ."""
-        keys, new = list(table.keys), self._laid_out(table, rows).persist()
-        try:
-            filled = _days(new, table)
-            old = self.read(table, at, filled | set(days))
-            compared = self._compare(table, new, old)
-            added, changed = _counts(compared)
-            gone = _days(join_null_safe(old, new.select(*keys), keys, "left_anti"), table)
-            differing = _days(compared.where("_is_new or _differs"), table) | gone
-            if not differing:
-                return Change({})
-            written = self.write(table, new.where(_day(table).isin(*differing)), differing & filled)
-            return Change({day: written.get(day, []) for day in differing}, added, changed)
-        finally:
-            new.unpersist()
+        """Give the days of ``rows``, and ``days`` besides, exactly these rows; days that have them already keep their folders."""
+        written, count = self._write(table, rows)
+        held = (written.keys() | set(days)) & at.tables.get(table.name, {}).keys()
+        if not held:
+            return Change(written, count)
+        new, old = self.read(table, Commit(tables={table.name: written})), self.read(table, at, held)
+        found = self._compare(table, new, old).agg(
+            F.count_if("_is_new").alias("added"), F.count_if("_differs").alias("changed"),
+            F.collect_set(F.when(F.col("_is_new") | F.col("_differs"), _day(table))).alias("days")).first()
+        differing = set(found.days) | _days(join_null_safe(old, new.select(*table.keys), list(table.keys), "left_anti"), table)
+        return Change({day: written.get(day, []) for day in differing}, found.added, found.changed)
 
     def compact(self, table: StoredTable, at: Commit) -> Change:
         """Give each day that lies in several folders a single one, with the same rows in clustered order."""
@@ -225,7 +241,3 @@ def _day(table: StoredTable) -> Column:
 def _days(rows: DataFrame, table: StoredTable) -> set[str]:
     """The days of rows, of which there are no more than calendar days."""
     return {r[0] for r in rows.select(_day(table)).distinct().collect()}
-
-
-def _counts(compared: DataFrame) -> tuple[int, int]:
-    return tuple(compared.agg(F.count_if("_is_new"), F.count_if("_differs")).first())
