@@ -109,8 +109,14 @@ def gold_append_rerun(spark: SparkSession, folder: str) -> DataFrame:
                  F.max("total_transactions").alias("total_transactions")))
 
 
-def _changed_rows(before: DataFrame, after: DataFrame) -> int:
-    return before.exceptAll(after).count() + after.exceptAll(before).count()
+def _compare_states(before: DataFrame, after: DataFrame) -> tuple[int, int, int]:
+    """Rows of two states of a table and how many are in only one of them, from one pass over both."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = (before.select("*", one.alias("_before"), none.alias("_after"))
+            .unionByName(after.select("*", none.alias("_before"), one.alias("_after"))))
+    counts = both.groupBy(*before.columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    totals = [F.sum("_before"), F.sum("_after"), F.sum(F.abs(F.col("_before") - F.col("_after")))]
+    return tuple(counts.agg(*[F.coalesce(t, none) for t in totals]).first())
 
 
 def silver_rerun_unchanged(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,16 +139,16 @@ def silver_rerun_unchanged(spark: SparkSession, folder: str) -> DataFrame:
         last_day = changes.agg(F.max("ingestion_date")).first()[0]
         after = scd2_merge(before, latest(changes), key, tracked, carried,
                            load_time(F.lit(last_day)), sk, entity)
-        rows.append((name, before.count(), after.count(), _changed_rows(before, after)))
+        rows.append((name, *_compare_states(before, after)))
     fact_path = f"{root}/fact"
     run_ts = lit_instant(silver.DEFAULT_RUN_TS)
     source = silver.to_fact(silver.fact_source(txns, accounts, silver._stream_bronze(spark, folder)),
                             run_ts)
     source.write.parquet(fact_path)
     before = spark.read.parquet(fact_path)
-    after = upsert(before, source, ["transaction_id"])
-    rows.append(("fact_transactions", before.count(), after.count(),
-                 _changed_rows(before, after)))
+    source.write.parquet(f"{root}/fact-again")              # built anew, once for all its uses
+    after = upsert(before, spark.read.parquet(f"{root}/fact-again"), ["transaction_id"])
+    rows.append(("fact_transactions", *_compare_states(before, after)))
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")
 
