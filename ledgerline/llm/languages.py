@@ -109,7 +109,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch.column(0)).to_pylist():
             texts = pc.filter(batch.column(1), pc.equal(batch.column(0), lang))
-            for run in byte_runs(texts):
+            for run in byte_runs(texts, 2_000_000):
                 held[lang].append(_counted_together(texts[run].to_pylist()))
                 if size() > HELD:
                     for name, parts in held.items():

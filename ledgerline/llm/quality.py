@@ -136,7 +136,7 @@ def insult_words(labelled: DataFrame, text: str, insulting: str, language: str,
     of a language are kept.  Null texts and null labels are left out; null languages are one.
     """
     def distinct(batches):
-        for batch in (b[part] for b in batches for part in byte_runs(b.column(0))):
+        for batch in (b[part] for b in batches for part in byte_runs(b.column(0), 2_000_000)):
             for name in pc.unique(batch.column(2)):
                 mine = batch.filter(pc.equal(batch.column(2), name))
                 found = find_words(*text_bytes(mine.column(0)))

@@ -2,7 +2,7 @@
 
 A word is a longest run of bytes other than space and ``\\t\\n\\v\\f\\r``; the
 letters A-Z are lower-cased before hashing, unless asked otherwise.  Columns are worked through in
-slices of a few MB cut at any byte, so a single very long text, even one without
+slices of half a MB cut at any byte, so a single very long text, even one without
 any white space, costs no more scratch memory than many short ones.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE = 1 << 21
+SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 SPACE = np.zeros(256, bool)
@@ -53,7 +53,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def byte_runs(column: pa.Array, limit: int = 2_000_000) -> Iterator[slice]:
+def byte_runs(column: pa.Array, limit: int = 500_000) -> Iterator[slice]:
     """Cut texts into runs of up to ``limit`` bytes, as each byte takes many more to look at.
 
     A longer text is a run of its own; without texts there is one empty run."""

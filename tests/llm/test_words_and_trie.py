@@ -1,7 +1,7 @@
 import numpy as np
 import pyarrow as pa
 
-from ledgerline.llm import words as w
+from ledgerline.llm import neardup, quality, words as w
 from ledgerline.llm.trie import EliasFano, Trie, quantise, restore
 
 from . import texts
@@ -38,3 +38,17 @@ def test_trie_adds_repeated_pairs_and_counts_followers():
     found = restore(trie.lookup(np.array([5, 5, 9, 7], np.uint64), np.array([1, 3, 1, 3], np.uint64)))
     assert np.allclose(found, [2.25, 0, 3.25, 0], rtol=1e-3)
     assert quantise(np.array([0.25]))[0] > 0
+
+
+def test_scratch_memory_is_a_small_part_of_a_worker():
+    import tracemalloc
+
+    column = pa.array([f"word{i} other words " * 40 for i in range(5000)])          # 4 MB
+    batch = pa.RecordBatch.from_arrays([pa.array(range(5000)), column, pa.array(range(5000))], ["id", "text", "text_hash"])
+    steps = {"signatures": lambda: sum(len(b) for b in neardup._signatures([batch], 37)), "counts": lambda: len(quality.measure(column)["n_words"])}
+    for name, step in steps.items():
+        tracemalloc.start()
+        assert step() == 5000
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 30e6, name
