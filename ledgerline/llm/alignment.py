@@ -1,7 +1,7 @@
 """Alignment of the tokens of two vocabularies over the same texts.
 
 Both tokenizers spell the same bytes, so tokens meet where both have an end at the same byte.  A
-text's ends are looked up in one table for each tokenizer, from end to token; the ends in both, in
+text's ends are searched for among those of the other tokenizer; the ends in both, in
 order, cut the two lists of tokens into groups.  Within a group, every end of either list closes the
 link between the two tokens that are open there.
 
@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tokens import _byte_letters, pieces
+from ledgerline.llm.words import byte_runs
 
 FREQUENT = 200_000          # pairs whose counts are sent to every worker
 CACHED = 300_000            # pre-tokens that a worker remembers
 LONGEST = 64                # bytes of a pre-token that is remembered
-PART = 4_000_000            # bytes of texts whose groups are handed on at once
+PART = 250_000              # bytes of texts that are aligned and handed on at once
 _LOW = (1 << 32) - 1
 
 
@@ -67,34 +68,56 @@ class Aligner:
     """Aligns token lists of two vocabularies, given the bytes of each token by its id."""
 
     def __init__(self, a_spelled: list[bytes], b_spelled: list[bytes]):
-        self.spelled = a_spelled, b_spelled
-        self.lengths = [np.fromiter(map(len, s), np.int64) for s in self.spelled]
-        #: Each token as written before another one of its list, then as the last one of its group.
-        self.names = [f"{i}{mark}" for s, marks in zip(self.spelled, (",|", ",;")) for mark in marks for i in range(len(s))]
-
-    def align(self, a: list[int], b: list[int], text: bytes) -> tuple[str, int, np.ndarray] | None:
-        """Groups as text (``a1,a2|b1;a3|b2``), their number, and each link as a * 2**32 + b.
-
-        None if either list doesn't spell the text.
+        self.spelled = [pa.array(s, pa.large_binary()) for s in (a_spelled, b_spelled)]
+        self.lengths = [np.fromiter(map(len, s), np.int64) for s in (a_spelled, b_spelled)]
+        #: Each token as written before another one of its list, as the last one of its group, and as the last of a text.
+        self.names = pa.array([f"{i}{mark}" for s, marks in ((a_spelled, (",", "|")), (b_spelled, (",", ";", ""))) for mark in marks for i in range(len(s))], pa.string())
+
+    def _fit(self, side: int, tokens: np.ndarray, bounds: np.ndarray, texts: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each text spell it."""
+        _, ends, data = self.spelled[side].take(pa.array(tokens)).buffers()
+        ends = np.frombuffer(ends, np.int64)[bounds].tolist() if len(tokens) else [0] * len(bounds)
+        return np.array([hi - lo == len(t) and (not t or data.slice(lo, hi - lo).to_pybytes() == t) for lo, hi, t in zip(ends, ends[1:], texts)], bool)
+
+    def align(self, a: list[list[int]], b: list[list[int]], texts: list[bytes]) -> list[pa.Array]:
+        """Align the tokens of some texts, which are laid end to end.
+
+        Returns for each text the numbers of tokens in ``a``, in ``b``, of groups and of links, the groups as text
+        (``a1,a2|b1;a3|b2``), and its distinct links as a * 2**32 + b with how often each occurs.  A
+        text that either list doesn't spell has no tokens.
         """
-        if any(b"".join(map(spelled.__getitem__, tokens)) != text for spelled, tokens in zip(self.spelled, (a, b))):
-            return None
-        a, b = np.array(a), np.array(b)
+        sizes = [np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b)]
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip((a, b), sizes))
+        bounds = [np.append(0, np.cumsum(n)) for n in sizes]
+        fit = self._fit(0, a, bounds[0], texts) & self._fit(1, b, bounds[1], texts)
+        if not fit.all():
+            a, b = (x[np.repeat(fit, n)] for x, n in zip((a, b), sizes))
+            sizes = [n * fit for n in sizes]
+            bounds = [np.append(0, np.cumsum(n)) for n in sizes]
         a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        a_at, b_at = dict(zip(a_ends.tolist(), range(1, len(a) + 1))), dict(zip(b_ends.tolist(), range(1, len(b) + 1)))
-        shared = sorted(a_at.keys() & b_at.keys())
-        a_cuts, b_cuts = (np.fromiter(map(at.__getitem__, shared), np.int64, len(shared)) for at in (a_at, b_at))
+        over = np.searchsorted(b_ends, a_ends)                # the second token that is open where a first one ends
+        last = b_ends[over] == a_ends
+        a_cuts, b_cuts = np.flatnonzero(last) + 1, over[last] + 1
+        n_groups = np.diff(np.append(0, np.cumsum(last))[bounds[0]])
+
         # The text lists the first tokens of a group, then the second ones: a token moves by what other groups put before it.
         order = np.empty(len(a) + len(b), np.int64)
-        names = a.copy(), b + 2 * len(self.spelled[0])
-        for own, cuts, size in zip(names, (a_cuts, b_cuts), map(len, self.spelled)):
-            own[cuts - 1] += size
-        order[np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))] = names[0]
+        n_first, n_second = map(len, self.lengths)
+        names = a + last * n_first, b + 2 * n_first
+        names[1][b_cuts - 1] += n_second
+        names[1][bounds[1][1:][sizes[1] > 0] - 1] += n_second
+        order[np.arange(len(a)) + np.repeat(np.append(0, b_cuts)[:len(b_cuts)], np.diff(a_cuts, prepend=0))] = names[0]
         order[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = names[1]
-        groups = "".join(map(self.names.__getitem__, order.tolist()))[:-1]
-        inside = np.delete(np.arange(len(b)), b_cuts - 1)             # second tokens that end where no first one does
-        links = np.concatenate([a << 32 | b[np.searchsorted(b_ends, a_ends)], a[np.searchsorted(a_ends, b_ends[inside])] << 32 | b[inside]])
-        return groups, len(shared), links
+        _, ends, data = self.names.take(pa.array(order)).buffers()
+        ends = np.frombuffer(ends, np.int32)[bounds[0] + bounds[1]] if len(order) else np.zeros(len(texts) + 1, np.int32)
+        groups = pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends), data)
+
+        inside = np.delete(np.arange(len(b)), b_cuts - 1)     # second tokens that end where no first one does
+        links = a << 32 | b[over], a[np.searchsorted(a_ends, b_ends[inside])] << 32 | b[inside]
+        at = bounds[0].tolist(), np.searchsorted(inside, bounds[1]).tolist()
+        found = [np.unique(np.concatenate([links[0][i:j], links[1][k:m]]), return_counts=True) for i, j, k, m in zip(at[0], at[0][1:], at[1], at[1][1:])]
+        starts = pa.array(np.append(0, np.cumsum([len(p) for p, _ in found])), pa.int32())
+        return [*map(pa.array, (*sizes, n_groups, sizes[0] + sizes[1] - n_groups)), groups, *(pa.ListArray.from_arrays(starts, pa.array(np.concatenate(x))) for x in zip(*found))]
 
 
 @lru_cache(maxsize=1)
@@ -121,22 +144,11 @@ def align(texts: DataFrame, row_id: str, text: str, byte_level_file: str, pieces
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second, aligner = _vocabularies(*shared.value)
         for batch in batches:
-            rows, lo, size = [], 0, 0
-            for at, value in enumerate(batch.column(1), 1):
-                content = value.as_py() or ""
-                row, whole = (0, 0, 0, 0, "", [], []), (" " + content).encode()
-                if content:
-                    a, b = first.encode(content), second.encode(content)
-                    found = aligner.align(a, b, whole)
-                    if found:
-                        groups, n, links = found
-                        row = (len(a), len(b), n, len(links), groups, *np.unique(links, return_counts=True))
-                rows.append(row)
-                size += len(whole)
-                if size >= PART or at == len(batch):
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2)]
-                    yield pa.RecordBatch.from_arrays([batch.column(0)[lo:at], *columns], ["id", *(f.split()[0] for f in SCHEMA.split(", "))])
-                    rows, lo, size = [], at, 0
+            for part in (batch[run] for run in byte_runs(batch.column(1), PART) if len(batch)):
+                contents = [t or "" for t in part.column(1).to_pylist()]
+                tokens = ([encode(t) if t else [] for t in contents] for encode in (first.encode, second.encode))
+                columns = aligner.align(*tokens, [f" {t}".encode() if t else b"" for t in contents])
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", *(f.split()[0] for f in SCHEMA.split(", "))])
 
     rows = texts.select(F.col(row_id).alias("id"), F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {SCHEMA}").withColumnRenamed("id", row_id)

@@ -70,3 +70,12 @@ def test_empty_table(spark, tmp_path):
     names = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     alignment.align(texts.frame(spark, ["a"]).limit(0), "doc_id", "text", *names).write.parquet(f"{tmp_path}/rows")
     assert alignment.rate_links(spark.read.parquet(f"{tmp_path}/rows"), str(tmp_path)).count() == 0
+
+
+def test_texts_are_aligned_together():
+    """Texts next to each other keep their own groups, also beside one that isn't spelled by its tokens."""
+    aligner = alignment.Aligner([b" ", b"a", b"b", b"ab"], [b" a", b"b", b"bb", b" "])
+    found = aligner.align([[0, 3], [0, 1], [], [0, 1, 2, 2]], [[0, 1], [1], [], [0, 2]], [b" ab", b" a", b"", b" abb"])
+    assert list(zip(*(x.to_pylist() for x in found))) == [
+        (2, 2, 1, 3, "0,3|0,1", [0, 3 << 32, 3 << 32 | 1], [1, 1, 1]), (0, 0, 0, 0, "", [], []), (0, 0, 0, 0, "", [], []),
+        (4, 2, 2, 4, "0,1|0;2,2|2", [0, 1 << 32, 2 << 32 | 2], [1, 1, 2])]
