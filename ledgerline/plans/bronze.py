@@ -10,20 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.functions.money import text_to_money
-from ledgerline.operators.latest import latest_per_key
+from ledgerline.operators.latest import deal_by_key, latest_per_key
 from ledgerline.sources import tables
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:
-    return latest_per_key(customers, ["customer_id"])
+    return latest_per_key(deal_by_key(customers, "customer_id", customers.count()), ["customer_id"])
 
 
 def latest_accounts(accounts: DataFrame) -> DataFrame:
-    return latest_per_key(accounts, ["account_id"])
+    return latest_per_key(deal_by_key(accounts, "account_id", accounts.count()), ["account_id"])
 
 
 def latest_transactions(txns: DataFrame) -> DataFrame:
-    return latest_per_key(txns, ["transaction_id"])
+    return latest_per_key(deal_by_key(txns, "transaction_id", txns.count()), ["transaction_id"])
 
 
 def customer_latest(spark: SparkSession, folder: str) -> DataFrame:

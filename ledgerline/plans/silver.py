@@ -19,7 +19,7 @@ from ledgerline.functions.money import to_money
 from ledgerline.functions.rows import ranking_struct, unpack
 from ledgerline.functions.times import lit_instant
 from ledgerline.operators.history import versions_null_safe
-from ledgerline.operators.latest import states_by_load
+from ledgerline.operators.latest import deal_by_key, states_by_load
 from ledgerline.plans.bronze import latest_accounts, latest_transactions
 from ledgerline.sources import tables
 from ledgerline.streaming.events import stream_bronze_rows
@@ -46,10 +46,11 @@ def enrich_with_owner(txn_latest: DataFrame, account_latest: DataFrame, carry: S
     """Batch transactions with the owning customer of their account.
 
     Inner join on ``account_id``: NULL or unknown accounts drop out.  The
-    account side has one row per account; the settlement account's many
+    account side has one short row per account and is hashed, so that the transactions
+    needn't be sorted; the settlement account's many
     transactions form a skewed partition that adaptive execution splits.
     """
-    owners = account_latest.select("account_id", "customer_id")
+    owners = account_latest.select("account_id", "customer_id").hint("shuffle_hash")
     return (txn_latest.join(owners, "account_id", "inner")
             .select("transaction_id", "account_id", "customer_id", "transaction_type",
                     to_money("amount").alias("amount"), "channel", "status",
@@ -88,15 +89,16 @@ def fact_rank(carry: Sequence[str] = ()) -> Column:
     return ranking_struct([-F.col("source_priority"), "transaction_ts", *rest], [*UNIFIED, *carry])
 
 
-def prefer_batch(unified: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def prefer_batch(unified: DataFrame, carry: Sequence[str] = (), rows: int = 0) -> DataFrame:
     """One row per transaction id: smallest source priority (batch), then the
     greatest transaction time (NULL lowest), then the greatest row.
 
     The whole winning row is kept.  Rows are dealt by id before they are ranked:
     nearly every id has a single row, so ranking them where they were joined would only
-    sort whole rows once more, in tasks that may hold all of a busy account.
+    sort whole rows once more, in tasks that may hold all of a busy account.  With about how
+    many ``rows`` there are, large tables are dealt to more tasks.
     """
-    return _greatest(unified.repartition("transaction_id"), carry)
+    return _greatest(deal_by_key(unified, "transaction_id", rows), carry)
 
 
 def one_per_transaction(stream: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -111,10 +113,14 @@ def _greatest(rows: DataFrame, carry: Sequence[str]) -> DataFrame:
     return ranked.select(*unpack("_r", [*UNIFIED, *carry]))
 
 
-def fact_source(txns: DataFrame, accounts: DataFrame, stream_bronze: DataFrame) -> DataFrame:
-    """Deduplicated unified transactions: the source of the fact upsert."""
+def fact_source(txns: DataFrame, accounts: DataFrame, stream_bronze: DataFrame, streamed: int = 0) -> DataFrame:
+    """Deduplicated unified transactions: the source of the fact upsert.
+
+    ``streamed`` is about how many rows the stream has, if that is known.
+    """
     enriched = enrich_with_owner(latest_transactions(txns), latest_accounts(accounts))
-    return prefer_batch(union_feeds(batch_feed(enriched), one_per_transaction(stream_feed(stream_bronze))))
+    return prefer_batch(union_feeds(batch_feed(enriched), one_per_transaction(stream_feed(stream_bronze))),
+                        rows=txns.count() + streamed)
 
 
 def to_fact(source: DataFrame, run_ts: Column) -> DataFrame:
@@ -143,7 +149,7 @@ def union_batch_stream(spark: SparkSession, folder: str) -> DataFrame:
 def batch_over_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per transaction id, batch over stream, newest time next."""
     return fact_source(tables.transactions(spark, folder), tables.accounts(spark, folder),
-                       _stream_bronze(spark, folder))
+                       _stream_bronze(spark, folder), tables.messages(spark, folder).count())
 
 
 def fact_transactions(spark: SparkSession, folder: str,
@@ -189,11 +195,11 @@ def stream_batch_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def customer_states(customers: DataFrame) -> DataFrame:
-    return states_by_load(customers, ["customer_id"])
+    return states_by_load(deal_by_key(customers, "customer_id", customers.count()), ["customer_id"])
 
 
 def account_states(accounts: DataFrame) -> DataFrame:
-    return states_by_load(accounts, ["account_id"])
+    return states_by_load(deal_by_key(accounts, "account_id", accounts.count()), ["account_id"])
 
 
 def customer_history(customers: DataFrame) -> DataFrame:
