@@ -19,6 +19,9 @@ from ledgerline.functions.times import utc_date
 BRONZE_FIELDS = ("event_id", "transaction_id", "account_id", "customer_id", "amount",
                  "currency", "transaction_type", "channel", "merchant", "event_ts")
 
+# Stored messages that one task parses and sorts at a time.
+MESSAGES_PER_TASK = 100_000
+
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Every message with its parsed fields, ``is_valid`` and ``reason``."""
@@ -31,6 +34,18 @@ def valid_events(messages: DataFrame) -> DataFrame:
             .select("msg_id", "publish_ts", *EVENT_FIELDS))
 
 
+def accepted_events(messages: DataFrame) -> DataFrame:
+    """Valid events of a stored message table that came in time (redeliveries and repeats stay).
+
+    Parsing is most of the work, and events are sorted where they were parsed.  So messages
+    are first spread evenly over tasks of a bounded size, however the files are cut.
+    """
+    usual = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(usual, -(-messages.count() // MESSAGES_PER_TASK))
+    spread = messages.repartition(parts, F.monotonically_increasing_id())
+    return valid_events(spread).filter(~is_late("publish_ts", "event_ts"))
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages that fail validation, with the original bytes and a reason."""
     return (parsed_messages(messages).filter(~F.col("is_valid"))
@@ -82,8 +97,7 @@ def stream_bronze_rows(messages: DataFrame, ingest_ts: Column | None = None) ->
     Valid, not late, one row per (event_id, window), the first in stream
     order.  ``ingest_ts`` defaults to the processing time.
     """
-    events = valid_events(messages).filter(~is_late("publish_ts", "event_ts"))
-    kept = first_copies(events)
+    kept = first_copies(accepted_events(messages))
     ts = ingest_ts if ingest_ts is not None else F.current_timestamp()
     return kept.select(*BRONZE_FIELDS, ts.alias("ingest_ts"))
 

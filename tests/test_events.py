@@ -106,3 +106,15 @@ def test_valid_messages_match_brute_force(spark, odd_dir):
     assert got == expected
     dead = rules.dead_letters(tables.messages(spark, odd_dir)).count()
     assert dead == len(rows) - len(expected)
+
+
+def test_messages_of_one_file_part_are_parsed_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(rules, "MESSAGES_PER_TASK", 100)
+    # Made-up bus messages, each sent twice.
+    rows = [message(i, {**BASE, "event_id": f"evt_{i % 1000}"}) for i in range(2000)]
+    df = spark.createDataFrame(rows, "msg_id bigint, publish_ts timestamp, payload binary").coalesce(1)
+    parsed = rules.accepted_events(df).rdd.glom().map(len).collect()
+    assert len(parsed) == 20 and sum(parsed) == 2000 and max(parsed) < 200
+    plan = rules.stream_bronze_rows(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert rules.stream_bronze_rows(df).count() == 1000
