@@ -14,14 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ledgerline.functions.events import is_late
 from ledgerline.functions.money import to_money
 from ledgerline.functions.times import lit_date, load_time, open_end, utc_date
 from ledgerline.operators.asof import asof_join
-from ledgerline.operators.latest import states_by_load
+from ledgerline.operators.latest import deal_by_key, states_by_load
+from ledgerline.plans.silver import account_states, customer_states
 from ledgerline.sources import tables
-from ledgerline.streaming.events import first_copies, valid_events
-
+from ledgerline.streaming.events import accepted_events, first_copies
 
 
 def load_days(*frames: DataFrame) -> DataFrame:
@@ -108,9 +107,7 @@ def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
              .select(F.col("transaction_id").cast("string").alias("transaction_id"),
                      "batch_first", "batch_last"))
 
-    events = valid_events(tables.messages(spark, folder)).filter(
-        ~is_late("publish_ts", "event_ts"))
-    kept = first_copies(events).groupBy("transaction_id").agg(
+    kept = first_copies(accepted_events(tables.messages(spark, folder))).groupBy("transaction_id").agg(
         F.min("publish_ts").alias("first_publish"))
     pub_day = utc_date("first_publish")
     after = F.greatest(lit_date(EPOCH), F.when(F.col("first_publish") < load_time(pub_day), pub_day)
@@ -133,12 +130,6 @@ def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
         load_time(ends).alias("silver_load_ts"))
 
 
-def _stream_kept(spark: SparkSession, folder: str) -> DataFrame:
-    events = valid_events(tables.messages(spark, folder)).filter(
-        ~is_late("publish_ts", "event_ts"))
-    return first_copies(events)
-
-
 def activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
     """The first load whose 10:00 run comes after an instant: its calendar day
     (the instant's day before 10:00, else the next day) mapped to the first
@@ -148,37 +139,58 @@ def activation_day(days: DataFrame, ts_col: str) -> tuple[F.Column, DataFrame]:
     return day, F.broadcast(_first_load_on_or_after(days))
 
 
-def _customer_activity(spark: SparkSession, folder: str, days: DataFrame, last) -> DataFrame:
-    """Per (customer, load day): the latest transaction time among the fact
-    rows as of that load, as (customer_id, as_of, last_ts) rows for the
-    days where it is known, built from change points per transaction.
+def _owner_ranges(accounts: DataFrame) -> DataFrame:
+    """Who owns each account from ``load_date`` until before ``until`` (NULL: to the end).
+
+    The first range starts on the day the account lands, so an account is known on
+    a day exactly when a range covers it.
+    """
+    by_load = Window.partitionBy("account_id").orderBy("load_date")
+    return (account_states(accounts).select("account_id", "load_date", "customer_id")
+            .withColumn("_prev", F.lag(F.struct("customer_id")).over(by_load))
+            .filter(~F.struct("customer_id").eqNullSafe(F.col("_prev")))
+            .select("account_id", "load_date", "customer_id", F.lead("load_date").over(by_load).alias("until")))
+
+
+def _batch_activity(txns: DataFrame, owners: DataFrame) -> DataFrame:
+    """Times of batch transactions as (customer_id, x, next_x, ts): ``ts`` counts for
+    the customer from load ``x`` until before load ``next_x`` (NULL: to the end).
 
-    A transaction's fact row can change only on its own load days, the day
+    Only the latest time matters, so transactions are reduced to one row per account
+    and days of validity before they meet the account's owners.  A busy account thus
+    has no more rows than pairs of load days.
+    """
+    by_load = Window.partitionBy("transaction_id").orderBy("load_date")
+    said = F.struct("account_id", "transaction_ts")
+    versions = (states_by_load(deal_by_key(txns, "transaction_id", txns.count()), ["transaction_id"])
+                .select("transaction_id", "load_date", "account_id", "transaction_ts")
+                .withColumn("_prev", F.lag(said).over(by_load))
+                .filter(~said.eqNullSafe(F.col("_prev")))
+                .withColumn("v_until", F.lead("load_date").over(by_load)))
+    latest = (versions.groupBy("account_id", F.col("load_date").alias("v_from"), "v_until")
+              .agg(F.max("transaction_ts").alias("ts")))
+    return (latest.join(owners, "account_id")
+            .select("customer_id", F.greatest("v_from", "load_date").alias("x"),
+                    F.least("v_until", "until").alias("next_x"), "ts")
+            .filter(F.col("next_x").isNull() | (F.col("x") < F.col("next_x"))))
+
+
+def _streamed_activity(messages: DataFrame, txns: DataFrame, owners: DataFrame, days: DataFrame,
+                       last) -> DataFrame:
+    """The same for every transaction id that the stream names.
+
+    Such a transaction's fact row can change only on its own load days, the day
     its account first lands, the days its account changes owner, and the
     days a streamed copy becomes visible.  At those change points the row's
-    (customer, time) is resolved; the last segment of a transaction holds
-    from its change point on (running maximum per customer), earlier
-    segments hold until the next change point and are expanded to their
-    load days.
+    (customer, time) is resolved; it holds until the next one.
     """
-    txns, accounts = tables.transactions(spark, folder), tables.accounts(spark, folder)
     w_t = Window.partitionBy("transaction_id").orderBy("x")
-
-    versions = states_by_load(txns, ["transaction_id"]).select(
-        F.col("transaction_id").cast("string").alias("transaction_id"),
-        F.col("load_date").alias("x"), "account_id",
+    kept = first_copies(accepted_events(messages))
+    named = kept.select("transaction_id").distinct().hint("shuffle_hash")
+    landed = txns.withColumn("transaction_id", F.col("transaction_id").cast("string"))
+    versions = states_by_load(landed.join(named, "transaction_id", "left_semi"), ["transaction_id"]).select(
+        "transaction_id", F.col("load_date").alias("x"), "account_id",
         F.col("transaction_ts").alias("batch_ts"))
-    # Owner changes of each account; the first one is the day it lands, so
-    # an account is known on a day exactly when an owner range covers it.
-    acc_states = states_by_load(accounts, ["account_id"]).select("account_id", "load_date",
-                                                                 "customer_id")
-    w_a = Window.partitionBy("account_id").orderBy("load_date")
-    owners = (acc_states
-              .withColumn("_prev", F.lag("customer_id").over(w_a))
-              .withColumn("_first", F.lag(F.lit(True)).over(w_a).isNull())
-              .filter(F.col("_first") | ~F.col("customer_id").eqNullSafe(F.col("_prev")))
-              .select("account_id", "load_date", "customer_id")
-              .withColumn("until", F.lead("load_date").over(w_a)))
 
     # Change points: the transaction's own load days, the days its version's
     # account lands or changes owner, and the days a streamed copy shows.
@@ -188,7 +200,6 @@ def _customer_activity(spark: SparkSession, folder: str, days: DataFrame, last)
                 .filter((F.col("o_day") > F.col("x"))
                         & (F.col("v_until").isNull() | (F.col("o_day") < F.col("v_until"))))
                 .select("transaction_id", F.col("o_day").alias("x")))
-    kept = _stream_kept(spark, folder)
     act_day, first_load = activation_day(days, "event_ts")
     stream_rows = (kept.withColumn("day", act_day).join(first_load, "day")
                    .select("transaction_id", F.col("load").alias("x"),
@@ -242,74 +253,78 @@ def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
     count and total balance of the accounts whose latest row names it, and
     its latest transaction time in the fact table as of that load.
 
-    Work is proportional to the change rows plus the output: names expand
-    customer states over load days; account totals are running sums of the
-    +/- deltas each account state change makes; transaction times come from
-    per-transaction change points (open-ended segments feed a running
-    maximum, finite ones are expanded over their own days).
+    Whatever changes a customer's row is first brought together per load: names,
+    the +/- deltas that account states make, and transaction times.  Running totals
+    are taken over these changes only; the rows that come out are repeated on the load
+    days they hold for as the last step, so the many snapshot rows are never
+    shuffled or sorted.
     """
     customers = tables.customers(spark, folder)
     accounts = tables.accounts(spark, folder)
     txns = tables.transactions(spark, folder)
     days = load_days(customers, accounts, txns)
     last = last_load_day(days)
-    grid = expand_to_loads(states_by_load(customers, ["customer_id"]), "customer_id", days, last)
-    grid = grid.select("customer_id", "as_of",
-                       F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
-                       .alias("full_name"), "kyc_status")
+    on_load_days = F.broadcast(days.withColumnRenamed("load_date", "as_of"))
+    names = customer_states(customers).select(
+        "customer_id", F.col("load_date").alias("as_of"),
+        F.struct(F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
+                 "kyc_status").alias("profile"))
 
     # Account deltas: each account state adds itself to its owner and removes
     # the previous state from the previous owner.
-    acc = states_by_load(accounts, ["account_id"]).select(
+    acc = account_states(accounts).select(
         "account_id", "load_date", "customer_id", to_money("balance").alias("balance"))
     w_a = Window.partitionBy("account_id").orderBy("load_date")
     acc = (acc.withColumn("p_owner", F.lag("customer_id").over(w_a))
            .withColumn("p_balance", F.lag("balance").over(w_a))
            .withColumn("p_exists", F.lag(F.lit(True)).over(w_a).isNotNull()))
     zero = F.lit(0).cast("decimal(38,9)")
-    plus = acc.select(F.col("customer_id"), F.col("load_date").alias("as_of"),
-                      F.lit(1).alias("d_n"), F.coalesce("balance", zero).alias("d_bal"),
-                      F.col("balance").isNotNull().cast("int").alias("d_nn"))
-    minus = acc.filter("p_exists").select(
-        F.col("p_owner").alias("customer_id"), F.col("load_date").alias("as_of"),
-        F.lit(-1).alias("d_n"), (-F.coalesce("p_balance", zero)).alias("d_bal"),
-        (-F.col("p_balance").isNotNull().cast("int")).alias("d_nn"))
-    deltas = (plus.unionByName(minus).filter(F.col("customer_id").isNotNull())
-              .groupBy("customer_id", "as_of")
-              .agg(F.sum("d_n").alias("d_n"), F.sum("d_bal").alias("d_bal"),
-                   F.sum("d_nn").alias("d_nn")))
-
-    segments = _customer_activity(spark, folder, days, last)
-    lasting = (segments.filter(F.col("next_x").isNull())
-               .groupBy("customer_id", F.col("x").alias("as_of"))
-               .agg(F.max("ts").alias("p_ts")))
-    passing = (segments.filter(F.col("next_x").isNotNull())
-               .groupBy("customer_id", "x", "next_x").agg(F.max("ts").alias("ts"))
-               .withColumn("as_of", F.explode(F.sequence("x", F.date_sub("next_x", 1))))
-               .join(F.broadcast(days.withColumnRenamed("load_date", "as_of")), "as_of")
-               .groupBy("customer_id", "as_of").agg(F.max("ts").alias("f_ts")))
-
-    # One window per customer over its days: grid rows and the sparse delta
-    # and activity rows of the same day are peers of a RANGE frame, so the
-    # running totals at a grid row include that day's changes.  Every input
-    # is at most one row per (customer, day), so a customer's partition is
-    # bounded by a few times the number of load days.
-    events = (grid.withColumn("_grid", F.lit(True))
-              .unionByName(deltas, allowMissingColumns=True)
-              .unionByName(lasting, allowMissingColumns=True)
-              .unionByName(passing, allowMissingColumns=True))
+
+    def delta(owner: str, balance: str, sign: int) -> F.Column:
+        amount = F.coalesce(balance, zero)
+        return F.struct(F.col(owner).alias("customer_id"), F.lit(sign).alias("d_n"),
+                        (amount if sign > 0 else -amount).cast("decimal(38,9)").alias("d_bal"),
+                        (sign * F.col(balance).isNotNull().cast("int")).alias("d_nn"))
+
+    both = F.array(delta("customer_id", "balance", 1), F.when(F.col("p_exists"), delta("p_owner", "p_balance", -1)))
+    deltas = (acc.select(F.col("load_date").alias("as_of"), F.inline(both))
+              .filter(F.col("customer_id").isNotNull()))
+
+    # Transaction times.  Those that end on the same day are cut where the next one
+    # starts, each being the latest so far, so that they cover a day only once.
+    owners = _owner_ranges(accounts)
+    segments = (_batch_activity(txns, owners)
+                .unionByName(_streamed_activity(tables.messages(spark, folder), txns, owners, days, last))
+                .filter(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
+                .groupBy("customer_id", "x", "next_x").agg(F.max("ts").alias("ts")))
+    same_end = Window.partitionBy("customer_id", "next_x").orderBy("x")
+    passing = F.col("next_x").isNotNull()
+    times = (segments
+             .withColumn("ts", F.max("ts").over(same_end))
+             .withColumn("cut", F.coalesce(F.lead("x").over(same_end), "next_x"))
+             .withColumn("as_of", F.explode(F.when(passing, F.sequence("x", "cut")).otherwise(F.array("x"))))
+             .join(on_load_days, "as_of")
+             .select("customer_id", "as_of", F.when(~passing, F.col("ts")).alias("p_ts"),
+                     F.when(passing & (F.col("as_of") < F.col("cut")), F.col("ts")).alias("f_ts")))
+
+    changes = (names.unionByName(deltas, allowMissingColumns=True)
+               .unionByName(times, allowMissingColumns=True)
+               .groupBy("customer_id", "as_of")
+               .agg(F.max("profile").alias("profile"), F.max("p_ts").alias("p_ts"), F.max("f_ts").alias("f_ts"),
+                    *[F.sum(c).alias(c) for c in ("d_n", "d_bal", "d_nn")]))
     by_day = Window.partitionBy("customer_id").orderBy("as_of")
-    so_far = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
-    totals = (events
-              .withColumn("n", F.sum(F.coalesce("d_n", F.lit(0))).over(so_far))
-              .withColumn("bal", F.sum(F.coalesce("d_bal", zero)).over(so_far))
-              .withColumn("nn", F.sum(F.coalesce("d_nn", F.lit(0))).over(so_far))
-              .withColumn("p_ts", F.max("p_ts").over(so_far))
-              .withColumn("f_ts", F.max("f_ts").over(same_day))
-              .filter(F.col("_grid")))
-    return totals.select(
-        F.col("as_of").alias("snapshot_date"), "customer_id", "full_name", "kyc_status",
-        F.col("n").cast("bigint").alias("total_accounts"),
-        F.when(F.col("nn") > 0, F.col("bal")).cast("decimal(38,9)").alias("total_balance"),
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = changes.select(
+        "customer_id", F.col("as_of").alias("_from"), "f_ts",
+        F.coalesce(F.date_sub(F.lead("as_of").over(by_day), 1), F.lit(last)).alias("_to"),
+        F.last("profile", ignorenulls=True).over(so_far).alias("profile"),
+        F.max("p_ts").over(so_far).alias("p_ts"),
+        *[F.sum(F.coalesce(c, none)).over(so_far).alias(c)
+          for c, none in (("d_n", F.lit(0)), ("d_bal", zero), ("d_nn", F.lit(0)))])
+    rows = rows.filter(F.col("profile").isNotNull()).select(
+        "_from", "_to", "customer_id", "profile.full_name", "profile.kyc_status",
+        F.col("d_n").cast("bigint").alias("total_accounts"),
+        F.when(F.col("d_nn") > 0, F.col("d_bal")).cast("decimal(38,9)").alias("total_balance"),
         F.greatest("p_ts", "f_ts").alias("last_transaction_ts"))
+    return (rows.withColumn("as_of", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
+            .join(on_load_days, "as_of").withColumnRenamed("as_of", "snapshot_date"))

@@ -59,3 +59,9 @@ def test_latest_row_is_a_partial_aggregation(spark, small_dir):
     plan = plan_of(latest_per_key(tables.transactions(spark, small_dir), ["transaction_id"]))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_daily_snapshots_are_repeated_after_all_sorts_and_shuffles(spark, small_dir):
+    plan = plan_of(history.customer_360_history(spark, small_dir)).split("== Initial Plan ==")[-1]
+    above = plan[:plan.index("Generate explode(sequence(")]
+    assert not any(op in above for op in ("Exchange hashpartitioning", "Window", "Sort", "Aggregate"))
