@@ -20,7 +20,7 @@ from ledgerline.operators.asof import asof_join
 from ledgerline.operators.latest import deal_by_key, states_by_load
 from ledgerline.plans.silver import account_states, customer_states
 from ledgerline.sources import tables
-from ledgerline.streaming.events import accepted_events, first_copies
+from ledgerline.streaming.events import first_accepted
 
 
 def load_days(*frames: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def fact_upsert_replay(spark: SparkSession, folder: str) -> DataFrame:
              .select(F.col("transaction_id").cast("string").alias("transaction_id"),
                      "batch_first", "batch_last"))
 
-    kept = first_copies(accepted_events(tables.messages(spark, folder))).groupBy("transaction_id").agg(
+    kept = first_accepted(tables.messages(spark, folder)).groupBy("transaction_id").agg(
         F.min("publish_ts").alias("first_publish"))
     pub_day = utc_date("first_publish")
     after = F.greatest(lit_date(EPOCH), F.when(F.col("first_publish") < load_time(pub_day), pub_day)
@@ -185,7 +185,7 @@ def _streamed_activity(messages: DataFrame, txns: DataFrame, owners: DataFrame,
     (customer, time) is resolved; it holds until the next one.
     """
     w_t = Window.partitionBy("transaction_id").orderBy("x")
-    kept = first_copies(accepted_events(messages))
+    kept = first_accepted(messages)
     named = kept.select("transaction_id").distinct().hint("shuffle_hash")
     landed = txns.withColumn("transaction_id", F.col("transaction_id").cast("string"))
     versions = states_by_load(landed.join(named, "transaction_id", "left_semi"), ["transaction_id"]).select(

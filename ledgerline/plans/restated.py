@@ -18,7 +18,7 @@ from ledgerline.schemas import DAILY_TRANSACTION_SUMMARY, MONEY, Layout
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
 from ledgerline.sources.store import Change, StoredTable, TableStore, days_of, join_null_safe
-from ledgerline.streaming.events import accepted_events, first_copies
+from ledgerline.streaming.events import first_accepted
 
 GROUP = ("transaction_date", "channel")
 #: A folder for each day, so that a load rewrites the days it concerns and no others.
@@ -55,7 +55,7 @@ def fact_changes(txns: DataFrame, accounts: DataFrame, messages: DataFrame) -> D
     later = (versions.where((F.col("known_from") > F.col("load_date")) & (F.col("until").isNull() | (F.col("known_from") < F.col("until"))))
              .select("transaction_id", F.col("known_from").alias("load_date"), F.struct(F.lit(True).alias("present"), "value").alias("batch")))
 
-    kept = first_copies(accepted_events(messages))
+    kept = first_accepted(messages)
     day, first_load = activation_day(load_days(txns, accounts), "publish_ts")
     visible = silver.stream_feed(kept.withColumn("day", day).join(first_load, "day"), ["load"])
     events = visible.select("transaction_id", F.col("load").alias("load_date"), silver.fact_rank().alias("event"))

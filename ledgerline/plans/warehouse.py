@@ -24,7 +24,7 @@ from ledgerline.schemas import (CUSTOMER_360, DAILY_ACCOUNT_BALANCE, DAILY_TRANS
 from ledgerline.session import work_dir
 from ledgerline.sources import tables
 from ledgerline.sources.store import Change, Commit, StoredTable, TableStore, join_null_safe
-from ledgerline.streaming.events import BRONZE_FIELDS, accepted_events, first_copies
+from ledgerline.streaming.events import BRONZE_FIELDS, first_accepted
 
 RUN_DATES = ("2025-07-01", "2025-10-01", "2026-01-02")
 
@@ -137,7 +137,7 @@ def run_warehouse(spark: SparkSession, root: str, read_source: SourceReader, run
     messages = read_source("txn_messages").where(F.col("publish_ts") < run_ts)
     if since:
         messages = messages.where(F.col("publish_ts") >= lit_instant(f"{since}T10:00:00Z"))
-    events = first_copies(accepted_events(messages))
+    events = first_accepted(messages)
     stored = run.read(EVENTS).select("event_id", window_start("event_ts").alias("window_start"))
     fresh = join_null_safe(events, stored, ["event_id", "window_start"], "left_anti").select(*BRONZE_FIELDS, run_ts.alias("ingest_ts"))
     fresh.write.parquet(f"{scratch}/events")

@@ -15,6 +15,7 @@ from ledgerline.functions.events import (EVENT_FIELDS, is_late, lateness_micros,
                                          parse_events, window_end, window_start)
 from ledgerline.functions.rows import ranking_struct, unpack
 from ledgerline.functions.times import utc_date
+from ledgerline.operators.latest import deal_by_key
 
 BRONZE_FIELDS = ("event_id", "transaction_id", "account_id", "customer_id", "amount",
                  "currency", "transaction_type", "channel", "merchant", "event_ts")
@@ -67,6 +68,17 @@ def with_window(events: DataFrame) -> DataFrame:
             .withColumn("window_end", window_end("event_ts")))
 
 
+def first_accepted(messages: DataFrame) -> DataFrame:
+    """The ``first_copies`` of a stored message table's accepted events.
+
+    Events are dealt by id and minute before they are ranked, large tables to more tasks:
+    an event has few copies in a minute, and the usual number of tasks would each
+    sort more whole events as the table grows.
+    """
+    events = with_window(accepted_events(messages))
+    return first_copies(deal_by_key(events, ["event_id", "window_start"], messages.count()))
+
+
 def first_copies(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One event per (event_id, minute window): the first in stream order,
     i.e. the smallest (publish_ts, msg_id).
@@ -76,7 +88,8 @@ def first_copies(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     more columns to keep.
     """
     payload = ["msg_id", "publish_ts", *EVENT_FIELDS, *carry]
-    ranked = (with_window(events)
+    windowed = events if "window_start" in events.columns else with_window(events)
+    ranked = (windowed
               .groupBy("event_id", "window_start")
               .agg(F.min(ranking_struct(["publish_ts", "msg_id"], payload)).alias("_r"),
                    F.count(F.lit(1)).alias("copies")))
@@ -97,7 +110,7 @@ def stream_bronze_rows(messages: DataFrame, ingest_ts: Column | None = None) ->
     Valid, not late, one row per (event_id, window), the first in stream
     order.  ``ingest_ts`` defaults to the processing time.
     """
-    kept = first_copies(accepted_events(messages))
+    kept = first_accepted(messages)
     ts = ingest_ts if ingest_ts is not None else F.current_timestamp()
     return kept.select(*BRONZE_FIELDS, ts.alias("ingest_ts"))
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
+from ledgerline.operators import latest
 from ledgerline.sources import tables
 from ledgerline.streaming import events as rules
 
@@ -118,3 +119,12 @@ def test_messages_of_one_file_part_are_parsed_in_tasks_of_a_bounded_size(spark,
     plan = rules.stream_bronze_rows(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
     assert rules.stream_bronze_rows(df).count() == 1000
+
+
+def test_events_of_large_tables_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 100)
+    # Made-up bus messages, each sent twice.
+    rows = [message(i, {**BASE, "event_id": f"evt_{i % 1000}"}) for i in range(2000)]
+    found = rules.stream_bronze_rows(spark.createDataFrame(rows, "msg_id bigint, publish_ts timestamp, payload binary"))
+    kept = found.select("event_id").rdd.glom().map(len).collect()
+    assert len(kept) == 20 and sum(kept) == 1000 and max(kept) < 100
