@@ -32,14 +32,20 @@ MART_SCHEMAS = {
 }
 
 
-def store_fact(fact: DataFrame, path: str) -> DataFrame:
+def store_fact(fact: DataFrame, path: str, rows: int = 0) -> DataFrame:
     """Write the fact table partitioned by UTC transaction day and clustered
-    by account and customer; return it read back."""
+    by account and customer; return it read back.  ``rows`` is about how many it has."""
     layout = LAYOUTS["fact_transactions"]
-    write_table(fact, path, layout, day_expr=utc_date("transaction_ts"), mode="overwrite")
+    write_table(fact, path, layout, day_expr=utc_date("transaction_ts"), mode="overwrite", rows=rows)
     return read_stored(fact.sparkSession, path, FACT_TRANSACTIONS, layout)
 
 
+def _built_fact(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """The fact table of a data folder, built and stored."""
+    rows = tables.transactions(spark, folder).count() + tables.messages(spark, folder).count()
+    return store_fact(silver.fact_transactions(spark, folder), path, rows)
+
+
 def store_mart(df: DataFrame, path: str, mart: str, replace: bool = True) -> None:
     """Write a mart by its date; ``replace`` swaps only the written dates'
     folders, otherwise the rows are appended (the literal insert)."""
@@ -59,7 +65,7 @@ def read_mart(spark: SparkSession, path: str, mart: str) -> DataFrame:
 
 def partitioned_fact_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table with its layout and report rows per day folder."""
-    stored = store_fact(silver.fact_transactions(spark, folder), work_dir(spark, "fact"))
+    stored = _built_fact(spark, folder, work_dir(spark, "fact"))
     return (stored.groupBy(utc_date("transaction_ts").alias("transaction_date"))
             .agg(F.count(F.lit(1)).alias("fact_rows"),
                  F.count_distinct("account_id").alias("distinct_accounts")))
@@ -83,7 +89,7 @@ def gold_rerun_replace(spark: SparkSession, folder: str,
                        run_date: dt.date | str = "2026-01-01") -> DataFrame:
     """Write the four marts twice for one date; the second run replaces."""
     root = work_dir(spark, "gold")
-    fact = store_fact(silver.fact_transactions(spark, folder), f"{root}/fact")
+    fact = _built_fact(spark, folder, f"{root}/fact")
     marts = build_marts(tables.customers(spark, folder), tables.accounts(spark, folder), fact,
                         run_date)
     counts = {m: [] for m in marts}
@@ -99,8 +105,7 @@ def gold_rerun_replace(spark: SparkSession, folder: str,
 def gold_append_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """The literal gold insert: the daily summary appended twice."""
     root = work_dir(spark, "gold-append")
-    summary = gold.transaction_summary(
-        store_fact(silver.fact_transactions(spark, folder), f"{root}/fact"))
+    summary = gold.transaction_summary(_built_fact(spark, folder, f"{root}/fact"))
     for _ in range(2):
         store_mart(summary, f"{root}/summary", "daily_transaction_summary", replace=False)
     stored = read_mart(spark, f"{root}/summary", "daily_transaction_summary")
